@@ -7,12 +7,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans import blood_gas, echo, gcs, labs, sofa, urine, vasopressors, ventilation, vitals, weight
-from .session import output_dir
+from . import ingest, models, refresh
+from .plans import (blood_gas, echo, gcs, labs, quality, reporting, risk, sofa, urine, vasopressors,
+                    ventilation, vitals, weight)
+from .session import cut_lineage, output_dir
+from .sources.schemas import RAW_TABLES
 from .sources.sinks import materialize_table, materialize_view
-from .sources.tables import Tables
+from .sources.tables import Tables, read_stored
 
 
 def sofa_inputs(t: Tables) -> sofa.Inputs:
@@ -173,3 +180,210 @@ def sofa_first_day_original(spark: SparkSession, data_dir: str) -> DataFrame:
 def sofa_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = sofa_inputs(Tables(spark, data_dir))
     return sofa.sofa_variant_diff(sofa.sofa_first_day(inp), sofa.sofa_first_day(inp, "original"))
+
+
+def sofa_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.sofa_score_distribution(sofa_scores(spark, data_dir))
+
+
+# Demographics, cohorts and reports -----------------------------------------------------
+
+def _demographics(t: Tables) -> DataFrame:
+    return reporting.stay_demographics(t.icustays, t.admissions, t.patients)
+
+
+def _vent_first_day(t: Tables) -> DataFrame:
+    return ventilation.ventilation_first_day(
+        t.icustays, ventilation.ventilation_durations(t.ventilation_classification))
+
+
+def stay_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _demographics(Tables(spark, data_dir))
+
+
+def cohort_selection(spark: SparkSession, data_dir: str, units=None, min_age: float = 18,
+                     first_stay_only: bool = True, min_sofa: int = 0) -> DataFrame:
+    """Stays by care unit, age, first-stay status and minimum SOFA (standalone-variant score)."""
+    t = Tables(spark, data_dir)
+    scores = sofa.sofa_first_day(sofa_inputs(t), "original")
+    return reporting.cohort_selection(_demographics(t), scores, units, min_age, first_stay_only,
+                                      min_sofa)
+
+
+def cohort_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reporting.cohort_kpis(cohort_selection(spark, data_dir), _vent_first_day(t), t.icustays)
+
+
+def mortality_by_sofa(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reporting.mortality_by_sofa(sofa.sofa_first_day(sofa_inputs(t), "original"),
+                                       _demographics(t))
+
+
+def sofa_mortality_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reporting.sofa_mortality_auc(sofa.sofa_first_day(sofa_inputs(t), "original"),
+                                        _demographics(t))
+
+
+def ventilation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    episodes = ventilation.ventilation_durations(t.ventilation_classification)
+    return reporting.ventilation_kpis(t.icustays, ventilation.ventilation_first_day(t.icustays, episodes),
+                                      episodes)
+
+
+def weight_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.weight_source_summary(stay_weight(spark, data_dir))
+
+
+def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    inp = sofa_inputs(t)
+    arterial = blood_gas.blood_gas_first_day_arterial(t.blood_gas_first_day, t.chartevents)
+    pf = sofa.pao2fio2_by_ventilation(arterial, ventilation.ventilation_durations(
+        t.ventilation_classification))
+    w = sofa.stay_weight_of(inp)
+    return reporting.feature_coverage(
+        t.icustays, vitals.vitals_first_day(t.icustays, t.chartevents),
+        labs.labs_first_day(t.icustays, t.labevents),
+        urine.urine_output_first_day(t.icustays, t.outputevents),
+        gcs.gcs_first_day(t.icustays, t.chartevents), pf, w,
+        vasopressors.vasopressors_cv(t.icustays, t.inputevents_cv, w),
+        vasopressors.vasopressors_mv(t.icustays, t.inputevents_mv))
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-stay dashboard rows, written as a folder partitioned by care unit."""
+    t = Tables(spark, data_dir)
+    out = reporting.dashboard_extract(_demographics(t), sofa.sofa_first_day(sofa_inputs(t), "original"),
+                                      _vent_first_day(t))
+    written = materialize_table(out, f"{output_dir(spark)}/dashboard_extract",
+                                partition_by=["first_careunit"])
+    return written.select(*out.columns)
+
+
+# Data quality and catalog audits --------------------------------------------------------
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations per rule; written with a ``flagged`` column for rules above zero."""
+    t = Tables(spark, data_dir)
+    report = quality.data_quality_report(t.icustays, t.chartevents, t.labevents, t.outputevents,
+                                         t.inputevents_mv, t.noteevents, t.blood_gas_first_day,
+                                         t.admissions)
+    written = materialize_table(report.withColumn("flagged", F.col("n_rows") > 0),
+                                f"{output_dir(spark)}/data_quality_report")
+    return written.select("rule", "n_rows", "n_checked")
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every column of the twelve raw tables, rows as stored."""
+    parts = [quality.profile_table(read_stored(spark, data_dir, name), name) for name in RAW_TABLES]
+    return materialize_table(reduce(DataFrame.unionByName, parts), f"{output_dir(spark)}/column_profile")
+
+
+def item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    events = {n: t.get(n) for n in ("chartevents", "labevents", "outputevents", "inputevents_cv",
+                                     "inputevents_mv")}
+    return quality.item_frequency(events, t.d_items)
+
+
+def item_stay_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.item_stay_reach_approx(Tables(spark, data_dir).chartevents)
+
+
+def stay_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    tables = {"n_chart": t.chartevents, "n_output": t.outputevents, "n_input_cv": t.inputevents_cv,
+              "n_input_mv": t.inputevents_mv, "n_gas": t.blood_gas_first_day,
+              "n_vent": t.ventilation_classification}
+    return quality.stay_event_volume(t.icustays, tables)
+
+
+def chart_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.chart_arrival_lateness(Tables(spark, data_dir).chartevents)
+
+
+def vital_sign_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    obs = vital_observations_clean(spark, data_dir)
+    return quality.value_quantiles(obs.where(F.col("hours_from_intime").between(0, 24)))
+
+
+def lab_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.value_quantiles(lab_observations_clean(spark, data_dir))
+
+
+def chartevents_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart events with repeated deliveries removed, written as the cleaned base table."""
+    cleaned = quality.chartevents_dedup(Tables(spark, data_dir).chartevents)
+    return materialize_table(cleaned, f"{output_dir(spark)}/chartevents_dedup")
+
+
+def lookup_join_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.lookup_join_items(quality.chartevents_dedup(t.chartevents), t.d_items)
+
+
+def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the twelve tables against their schemas, drop repeats, quarantine key breakers."""
+    return ingest.ingest_raw_tables(spark, data_dir, f"{output_dir(spark)}/ingest")
+
+
+def first_day_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the seven first-day feature tables and the score table; rows written per table."""
+    return refresh.refresh_first_day_tables(spark, data_dir, f"{output_dir(spark)}/first_day")
+
+
+# Risk models ------------------------------------------------------------------------------
+
+def _risk_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    stays = t.icustays
+    return risk.risk_features_raw(
+        stays, sofa.sofa_first_day(sofa_inputs(t), "original"),
+        vitals.vitals_first_day_original(stays, t.chartevents),
+        labs.labs_first_day_original(stays, t.labevents),
+        urine.urine_output_first_day(stays, t.outputevents),
+        gcs.gcs_first_day(stays, t.chartevents), _demographics(t), _vent_first_day(t))
+
+
+def risk_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready feature rows, written as a table (also the input of training and scoring)."""
+    table = risk.risk_feature_table(_risk_raw(spark, data_dir))
+    return materialize_table(table, f"{output_dir(spark)}/risk_feature_table")
+
+
+def patient_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
+    return risk.patient_folds(Tables(spark, data_dir).icustays, k, seed)
+
+
+def mortality_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the logistic death model; coefficients with the training AUC."""
+    return models.train_logistic(spark, risk_feature_table(spark, data_dir),
+                                 f"{output_dir(spark)}/models/mortality_logistic")
+
+
+def mortality_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.train_boosted_trees(spark, risk_feature_table(spark, data_dir),
+                                      f"{output_dir(spark)}/models/mortality_boosted_trees")
+
+
+def mortality_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = cut_lineage(_risk_raw(spark, data_dir))
+    return risk.cross_validate(spark, raw, patient_folds(spark, data_dir))
+
+
+def logistic_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = risk_feature_table(spark, data_dir)
+    model_dir = models.ensure_logistic(spark, features, f"{output_dir(spark)}/models/mortality_logistic")
+    return models.attribution_from_saved(spark, model_dir, features)
+
+
+def mortality_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every stay with the saved logistic model and write the risk table."""
+    features = risk_feature_table(spark, data_dir)
+    model_dir = models.ensure_logistic(spark, features, f"{output_dir(spark)}/models/mortality_logistic")
+    scores = risk.risk_scores(PipelineModel.load(f"{model_dir}/pipeline"), features)
+    return materialize_table(scores, f"{output_dir(spark)}/mortality_risk_scores")

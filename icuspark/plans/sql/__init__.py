@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each file computes one job's result from the raw tables registered as views
+under their names, written independently of the DataFrame plans (joins and
+ranks where the plans use windows) so that the two can be compared.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+
+
+def load(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()

@@ -1,0 +1,15 @@
+-- Mean charted weight in kg within a day either side of ICU admission.
+WITH ce AS (
+  SELECT DISTINCT row_id, icustay_id, itemid, charttime,
+         CASE WHEN isnan(valuenum) THEN NULL ELSE valuenum END AS valuenum, error
+  FROM chartevents
+  WHERE itemid IN (762, 763, 3723, 3580, 3581, 3582, 226512)
+)
+SELECT ie.icustay_id,
+       avg(CASE WHEN ce.itemid = 3581 THEN ce.valuenum * 0.45359237
+                WHEN ce.itemid = 3582 THEN ce.valuenum * 0.0283495231
+                ELSE ce.valuenum END) AS weight_kg
+FROM icustays ie JOIN ce ON ce.icustay_id = ie.icustay_id
+ AND ce.charttime BETWEEN ie.intime - INTERVAL 24 HOUR AND ie.intime + INTERVAL 24 HOUR
+WHERE ce.valuenum IS NOT NULL AND ce.valuenum <> 0 AND coalesce(ce.error, 0) = 0
+GROUP BY ie.icustay_id

@@ -1,0 +1,6 @@
+-- Maximum plausible SpO2 per patient keys and chart time, error flags not applied.
+SELECT subject_id, hadm_id, icustay_id, charttime,
+       max(CASE WHEN valuenum > 0 AND valuenum <= 100 AND NOT isnan(valuenum) THEN valuenum END) AS spo2
+FROM chartevents
+WHERE itemid IN (646, 220277)
+GROUP BY subject_id, hadm_id, icustay_id, charttime

@@ -1,0 +1,20 @@
+-- First-day urine output for every stay, positive irrigant subtracted.
+WITH oe AS (
+  SELECT DISTINCT row_id, subject_id, hadm_id, icustay_id, itemid, charttime,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM outputevents
+  WHERE itemid IN (40055, 43175, 40069, 40094, 40715, 40473, 40085, 40057, 40056, 40405, 40428,
+                   40086, 40096, 40651, 226559, 226560, 226561, 226584, 226563, 226564, 226565,
+                   226567, 226557, 226558, 227488, 227489)
+),
+s AS (
+  SELECT ie.icustay_id,
+         sum(CASE WHEN oe.itemid = 227488 AND oe.value > 0 THEN -1 * oe.value ELSE oe.value END) AS urineoutput,
+         count(*) AS n
+  FROM icustays ie JOIN oe
+    ON oe.subject_id = ie.subject_id AND oe.hadm_id = ie.hadm_id AND oe.icustay_id = ie.icustay_id
+   AND oe.charttime BETWEEN ie.intime AND ie.intime + INTERVAL 24 HOUR
+  GROUP BY ie.icustay_id
+)
+SELECT ie.subject_id, ie.hadm_id, ie.icustay_id, CAST(s.urineoutput AS DOUBLE) AS urineoutput
+FROM icustays ie LEFT JOIN s ON s.icustay_id = ie.icustay_id

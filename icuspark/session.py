@@ -32,7 +32,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -58,6 +59,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     value = _conf(spark, "spark.checkpoint.dir")
     if value:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
@@ -73,3 +76,14 @@ def output_dir(spark: SparkSession) -> str:
     if value:
         return value.rstrip("/")
     return checkpoint_dir(spark) + "/icuspark-output"
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder.
+
+    Used before iterative work (model fitting per fold) so each pass reads
+    the stored rows instead of recomputing, and lost executors are recovered
+    from the checkpoint rather than the whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -78,3 +78,11 @@ class Tables:
         if name in RAW_TABLES:
             return self.get(name)
         raise AttributeError(name)
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table as stored (NaN kept), checked against its declared schema."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    df = df.toDF(*[c.lower() for c in df.columns])
+    check_schema(df, name)
+    return df.select(*[f.name for f in schema_of(name).fields])

@@ -1,0 +1,22 @@
+"""Each job with reference SQL returns the same rows as that SQL.
+
+Run on the sf0.01 tables and on the small ``odd`` copy, which holds NULLs,
+repeated rows and repeated keys.
+"""
+
+import os
+
+import pytest
+
+from icuspark import jobs
+from icuspark.plans import sql
+
+from .compare import assert_same
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sql.names())
+def test_matches_reference_sql(spark, name, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = getattr(jobs, name)(spark, data_dir)
+    assert_same(df, data_dir, sql.load(name))
