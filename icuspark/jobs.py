@@ -16,15 +16,23 @@ from pyspark.sql import functions as F
 from . import ingest, models, refresh
 from .plans import (blood_gas, echo, gcs, labs, quality, reporting, risk, sofa, urine, vasopressors,
                     ventilation, vitals, weight)
-from .session import cut_lineage, output_dir
+from .session import checkpoint_dir, cut_lineage, output_dir
 from .sources.schemas import RAW_TABLES
-from .sources.sinks import materialize_table, materialize_view
+from .sources.sinks import materialize_table, materialize_view, stage_table
 from .sources.tables import Tables, read_stored
 
 
 def sofa_inputs(t: Tables) -> sofa.Inputs:
-    return sofa.Inputs(t.icustays, t.chartevents, t.labevents, t.outputevents, t.inputevents_cv,
-                       t.inputevents_mv, t.noteevents, t.blood_gas_first_day,
+    """The nine score inputs; the chart rows the score needs are staged once.
+
+    Five features read the chart table (vitals, GCS, weight, SpO2, FiO2).
+    Staging their rows costs one filtered scan of the largest table; every
+    feature then reads the small staged copy instead of scanning it again.
+    """
+    chart = t.derived("score_chart", lambda tt: stage_table(
+        sofa.score_chart_rows(tt.chartevents), f"{checkpoint_dir(tt.spark)}/icuspark-stage"))
+    return sofa.Inputs(t.icustays, chart, t.labevents, t.outputevents,
+                       t.inputevents_cv, t.inputevents_mv, t.noteevents, t.blood_gas_first_day,
                        t.ventilation_classification)
 
 

@@ -40,6 +40,17 @@ class Inputs:
     ventilation_classification: DataFrame
 
 
+def score_chart_items() -> list[int]:
+    """Every chart item code any score feature reads (vitals, GCS, weight, SpO2, FiO2)."""
+    return sorted(set(vitals.VITAL_ITEMS) | set(gcs.GCS_ITEMS) | set(weight.WEIGHT_ITEMS)
+                  | set(C.SPO2_ITEMS) | set(C.FIO2_ITEMS))
+
+
+def score_chart_rows(chart: DataFrame) -> DataFrame:
+    """The chart rows the score needs: one filter, pushed into a single scan of the table."""
+    return chart.where(F.col("itemid").isin(score_chart_items()))
+
+
 def pao2fio2_by_ventilation(arterial: DataFrame, episodes: DataFrame) -> DataFrame:
     """Lowest PaO2/FiO2 per stay, for samples off and on the ventilator."""
     points = arterial.select("icustay_id", "charttime", "pao2fio2")

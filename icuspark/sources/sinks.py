@@ -69,3 +69,15 @@ def read_table(spark: SparkSession, root: str) -> DataFrame | None:
     if version is None:
         return None
     return spark.read.parquet(f"{root}/{version}")
+
+
+def stage_table(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh folder of ``root`` and read it back.
+
+    Cuts the lineage: plans that read the staged rows several times scan the
+    small columnar copy instead of recomputing it from the large source, and
+    a lost executor is recovered from the files, not from the source scan.
+    """
+    path = f"{root}/stage-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -74,6 +74,12 @@ class Tables:
             self._cache[name] = read_raw(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def derived(self, key: str, build) -> DataFrame:
+        """``build(self)`` computed once per accessor and then shared, like a table."""
+        if key not in self._cache:
+            self._cache[key] = build(self)
+        return self._cache[key]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return self.get(name)

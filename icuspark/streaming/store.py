@@ -74,3 +74,15 @@ def read_result(spark: SparkSession, root: str, columns: list[str]) -> DataFrame
 
 def result_exists(spark: SparkSession, root: str) -> bool:
     return _exists(spark, root)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (parents included)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()

@@ -19,18 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import filter_items
-from ..plans import echo, sofa, urine, ventilation, vitals
+from ..plans import echo, urine, ventilation, vitals
 from ..sources.schemas import schema_of
 from . import store
+from .score import SCORE_STREAMS, ScoreTable, with_patient_bucket
 from .sources import stream_table
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Event tables that stream into the score; icustays stays a static table.
-SCORE_STREAMS = ("chartevents", "labevents", "outputevents", "inputevents_cv", "inputevents_mv",
-                 "noteevents", "blood_gas_first_day", "ventilation_classification")
-
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -172,12 +169,8 @@ def ventilation_durations_stream(spark: SparkSession, source: str, out_root: str
 def _envelope(df: DataFrame, name: str, stays: DataFrame, buckets: int) -> DataFrame:
     """One stream row as (source table, patient bucket, JSON payload of its declared columns)."""
     columns = [f.name for f in schema_of(name).fields]
-    if "subject_id" not in df.columns:
-        # Ventilation flags carry only the stay; its patient comes from the stay table.
-        df = df.join(stays.select("icustay_id", "subject_id"), "icustay_id", "left")
-    return df.select(F.lit(name).alias("source"),
-                     store.bucket_of(F.col("subject_id"), buckets).alias(store.BUCKET),
-                     F.to_json(F.struct(*columns)).alias("payload"))
+    return with_patient_bucket(df, stays, buckets).select(
+        F.lit(name).alias("source"), store.BUCKET, F.to_json(F.struct(*columns)).alias("payload"))
 
 
 def sofa_first_day_stream(spark: SparkSession, sources: dict[str, str], stays: DataFrame,
@@ -195,8 +188,9 @@ def sofa_first_day_stream(spark: SparkSession, sources: dict[str, str], stays: D
     events = parts[0]
     for part in parts[1:]:
         events = events.unionByName(part)
+    table = ScoreTable(spark, stays, out_root, work_root, buckets)
 
-    def store_batch(batch: DataFrame, batch_id: int) -> list[int]:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             present = batch.select("source", store.BUCKET).distinct().collect()
@@ -205,16 +199,8 @@ def sofa_first_day_stream(spark: SparkSession, sources: dict[str, str], stays: D
                         .select(F.from_json("payload", schema_of(name)).alias("r"), store.BUCKET)
                         .select("r.*", store.BUCKET))
                 store.write_rows(rows, f"{work_root}/{name}", batch_id)
-            return sorted({r[store.BUCKET] for r in present})
+            table.refresh(sorted({r[store.BUCKET] for r in present}))
         finally:
             batch.unpersist()
 
-    def recompute(touched: list[int]) -> DataFrame:
-        tables = {name: store.read_rows(spark, f"{work_root}/{name}", schema_of(name), touched)
-                  for name in SCORE_STREAMS}
-        st = stays.where(store.bucket_of(F.col("subject_id"), buckets).isin(touched))
-        scores = sofa.sofa_first_day(sofa.Inputs(st, **tables))
-        return scores.withColumn(store.BUCKET, store.bucket_of(F.col("subject_id"), buckets))
-
-    handle = _bucketed_upsert(spark, out_root, buckets, store_batch, recompute)
     return _run(events.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
