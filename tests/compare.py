@@ -62,3 +62,13 @@ def _close(a, b):
         elif x != y:
             return False
     return True
+
+
+def assert_same_frames(got, expected):
+    """Same columns and the same multiset of rows, floats compared with a tolerance."""
+    assert got.columns == expected.columns, (got.columns, expected.columns)
+    g = normalized(tuple(r) for r in got.collect())
+    e = normalized(tuple(r) for r in expected.collect())
+    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
+    bad = [(a, b) for a, b in zip(g, e) if not _close(a, b)]
+    assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
