@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.sizing import broadcast_if_small
+
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUANTILE_ACCURACY = 10000  # rank error at most 1/10000 of the values
 
@@ -120,8 +122,8 @@ def item_frequency(events: dict[str, DataFrame], items: DataFrame) -> DataFrame:
               .groupBy("table_name", "itemid")
               .agg(F.countDistinct("row_id").alias("n_rows"),
                    F.countDistinct("subject_id").alias("n_subjects")))
-    # The item dictionary has a fixed size, whatever the event volume.
-    d = F.broadcast(items.select("itemid", "label", "linksto"))
+    # The item dictionary does not grow with the events; broadcast it once its size is checked.
+    d = broadcast_if_small(items.select("itemid", "label", "linksto"))
     out = counts.join(d, "itemid", "left")
     return out.select("table_name", "itemid", "n_rows", "n_subjects", "label",
                       F.coalesce(F.col("linksto") == F.col("table_name"), F.lit(False)).alias("known"))
@@ -181,9 +183,10 @@ def chartevents_dedup(chart: DataFrame) -> DataFrame:
 def lookup_join_items(chart_dedup: DataFrame, items: DataFrame) -> DataFrame:
     """Every chart row with its dictionary label, category and unit (NULL when unknown).
 
-    The dictionary is fixed-size, so it is broadcast.
+    The dictionary does not grow with the events; it is broadcast once its
+    row count is checked against the bound, and shuffled otherwise.
     """
-    d = F.broadcast(items.select("itemid", "label", "category", "unitname"))
+    d = broadcast_if_small(items.select("itemid", "label", "category", "unitname"))
     return chart_dedup.select("row_id", "icustay_id", "itemid", "charttime", "valuenum").join(
         d, "itemid", "left").select("row_id", "icustay_id", "itemid", "charttime", "valuenum",
                                     "label", "category", "unitname")
