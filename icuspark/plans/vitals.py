@@ -38,10 +38,10 @@ def vital_observations(stays: DataFrame, chart: DataFrame) -> DataFrame:
     One row per delivery id; ``hours_from_intime`` is measured from the stay
     named by the row's ``icustay_id``.
     """
-    rows = vital_rows(chart).where(F.col("valuenum").isNotNull())
+    rows = drop_repeats(vital_rows(chart).where(F.col("valuenum").isNotNull()))
     concept, value = _concept_and_value(F.col("itemid"), F.col("valuenum"))
     rows = rows.select("row_id", *KEYS, "charttime", concept.alias("concept"), value.alias("value"))
-    rows = drop_repeats(rows.where(F.col("concept").isNotNull()))
+    rows = rows.where(F.col("concept").isNotNull())
     st = stays.select(F.col("icustay_id").alias("_sid"), "intime")
     joined = rows.join(st, rows.icustay_id == st._sid, "inner")
     return joined.select("row_id", *KEYS, "charttime", "concept", "value",
@@ -57,10 +57,13 @@ def vitals_first_day(stays: DataFrame, chart: DataFrame) -> DataFrame:
     rows = vital_rows(chart).where(F.col("valuenum").isNotNull())
     rows = window_join(rows, stays.select("icustay_id", "intime"), ["icustay_id"],
                        "charttime", "intime", 0, 24)
+    # Copies are identical, so they are dropped while every column is fixed-width
+    # (a hash aggregate), before the concept names are attached.
+    rows = drop_repeats(rows.select("row_id", *KEYS, "itemid", "valuenum"))
     concept, value = _concept_and_value(F.col("itemid"), F.col("valuenum"))
     valid = (rows.select("row_id", *KEYS, concept.alias("concept"), value.alias("value"))
              .where(F.col("concept").isNotNull()))
-    return pivot_stats(drop_repeats(valid), KEYS, "concept", "value", C.VITAL_CONCEPTS)
+    return pivot_stats(valid, KEYS, "concept", "value", C.VITAL_CONCEPTS)
 
 
 def vitals_first_day_original(stays: DataFrame, chart: DataFrame) -> DataFrame:
@@ -72,8 +75,8 @@ def vitals_first_day_original(stays: DataFrame, chart: DataFrame) -> DataFrame:
     rows = window_join(vital_rows(chart).drop("subject_id", "hadm_id"),
                        stays.select(*KEYS, "intime"), ["icustay_id"], "charttime", "intime",
                        0, 24, anchor_cols=["subject_id", "hadm_id"], open_lower=True)
+    rows = drop_repeats(rows.select("row_id", *KEYS, "itemid", "valuenum"))
     concept, value = _concept_and_value(F.col("itemid"), F.col("valuenum"))
-    counted = drop_repeats(rows.select("row_id", *KEYS, concept.alias("concept"),
-                                       value.alias("value")))
+    counted = rows.select("row_id", *KEYS, concept.alias("concept"), value.alias("value"))
     out = pivot_stats(counted, KEYS, "concept", "value", C.VITAL_CONCEPTS)
     return out.select(*KEYS, *[c for c in out.columns if c not in KEYS])
