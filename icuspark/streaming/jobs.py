@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans import sofa
 from ..session import output_dir
 from ..sources.tables import read_raw, table_path
-from . import streams
+from . import store, streams
 
 
 def _home(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -48,7 +48,7 @@ def vitals_first_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.vitals_first_day_stream(spark, table_path(data_dir, "chartevents"),
                                     read_raw(spark, data_dir, "icustays"), f"{home}/table",
                                     f"{home}/work", f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/table").select(*VITAL_COLUMNS)
+    return store.read_result(spark, f"{home}/table", VITAL_COLUMNS)
 
 
 def urine_output_first_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +56,16 @@ def urine_output_first_day_stream(spark: SparkSession, data_dir: str) -> DataFra
     streams.urine_output_first_day_stream(spark, table_path(data_dir, "outputevents"),
                                           read_raw(spark, data_dir, "icustays"), f"{home}/table",
                                           f"{home}/work", f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/table").select("subject_id", "hadm_id", "icustay_id",
-                                                      "urineoutput")
+    return store.read_result(spark, f"{home}/table",
+                             ["subject_id", "hadm_id", "icustay_id", "urineoutput"])
 
 
 def ventilation_durations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     home = _home(spark, "ventilation_durations_stream", data_dir)
     streams.ventilation_durations_stream(spark, table_path(data_dir, "ventilation_classification"),
                                          f"{home}/table", f"{home}/work", f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/table").select("icustay_id", "ventnum", "starttime",
-                                                      "endtime", "duration_hours")
+    return store.read_result(spark, f"{home}/table",
+                             ["icustay_id", "ventnum", "starttime", "endtime", "duration_hours"])
 
 
 def sofa_first_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +73,4 @@ def sofa_first_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {name: table_path(data_dir, name) for name in streams.SCORE_STREAMS}
     streams.sofa_first_day_stream(spark, sources, read_raw(spark, data_dir, "icustays"),
                                   f"{home}/table", f"{home}/work", f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/table").select(*sofa.SCORE_COLUMNS)
+    return store.read_result(spark, f"{home}/table", list(sofa.SCORE_COLUMNS))

@@ -2,7 +2,7 @@
 
 Rows of the eight event tables are stored per patient bucket (see
 :mod:`.store`); after each batch the touched buckets are rescored by the batch
-score plan and replace their partitions of the score table.  A patient's score
+score plan and written as that batch's version of those buckets.  A patient's score
 depends only on that patient's rows (labs and notes join by admission, the
 rest by stay, and admissions and stays belong to one patient), so rescoring a
 bucket from its stored rows gives exactly the rows the full job would.
@@ -64,15 +64,15 @@ class ScoreTable:
         scores = sofa.sofa_first_day(sofa.Inputs(stays, **tables))
         return scores.withColumn(store.BUCKET, store.bucket_of(F.col("subject_id"), self.buckets))
 
-    def refresh(self, touched: list[int]) -> None:
-        """Rescore touched buckets (every bucket before the table first exists) and upsert them."""
+    def refresh(self, touched: list[int], batch_id: int) -> None:
+        """Rescore touched buckets (every bucket before the table first exists) as a new version."""
         if not store.result_exists(self.spark, self.out_root):
             touched = list(range(self.buckets))
         if touched:
-            store.overwrite_buckets(self.scores_of(touched), self.out_root)
+            store.write_buckets(self.scores_of(touched), self.out_root, batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.out_root).select(*sofa.SCORE_COLUMNS)
+        return store.read_result(self.spark, self.out_root, list(sofa.SCORE_COLUMNS))
 
 
 def merge_new_rows(table: ScoreTable, tables: dict[str, DataFrame], batch_id: int) -> bool:
@@ -86,6 +86,6 @@ def merge_new_rows(table: ScoreTable, tables: dict[str, DataFrame], batch_id: in
     marker = f"{table.work_root}/_merged/{batch_id}"
     if store.path_exists(table.spark, marker):
         return False
-    table.refresh(table.add_rows(tables, batch_id))
+    table.refresh(table.add_rows(tables, batch_id), batch_id)
     store.touch(table.spark, marker)
     return True

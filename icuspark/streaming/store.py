@@ -2,17 +2,18 @@
 
 A stream of event rows is kept as an append-only *row store*: every
 micro-batch writes its rows to ``<root>/batch_id=<b>/bucket=<k>``, where the
-bucket is a hash of the patient (or stay) key.  Writing a batch replaces that
-batch's folder, so a micro-batch replayed after a failure rewrites the same
-rows instead of adding them twice.
-
-Results live in a *result table* partitioned by the same bucket.  After a
-micro-batch, the buckets it touched are recomputed in full from the row store
-(partition pruning reads only those buckets) and written with dynamic
-partition overwrite, which replaces exactly those partitions.  Every bucket is
-a pure function of the rows stored for it, so the final table equals the batch
-job over the same rows, whatever the order, lateness or repetition of rows,
-and a replay changes nothing.
+bucket is a hash of the patient (or stay) key.  A batch whose folder is
+already complete (its ``_SUCCESS`` marker exists) is not written again, so a
+micro-batch replayed after a failure adds nothing twice and nothing is ever
+deleted.
+
+Results live in a *result table* with the same layout.  After a micro-batch,
+the buckets it touched are recomputed in full from the row store (partition
+pruning reads only those buckets) and written as that batch's version of
+those buckets; readers take, for every bucket, its latest version.  Every
+bucket is a pure function of the rows stored for it, so the current table
+equals the batch job over the same rows, whatever the order, lateness or
+repetition of rows, and a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -38,9 +39,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_rows(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Store one micro-batch's rows (carrying ``bucket``) under its batch folder."""
-    (rows.write.mode("overwrite").partitionBy(BUCKET)
-     .parquet(f"{root}/{BATCH}={batch_id}"))
+    """Store one micro-batch's rows (carrying ``bucket``) under its batch folder, once."""
+    folder = f"{root}/{BATCH}={batch_id}"
+    if _exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        return
+    rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
 
 
 def read_rows(spark: SparkSession, root: str, schema: T.StructType,
@@ -59,17 +62,20 @@ def touched_buckets(batch: DataFrame) -> list[int]:
     return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
 
 
-def overwrite_buckets(result: DataFrame, root: str) -> None:
-    """Replace the partitions of ``root`` present in ``result`` (carrying ``bucket``)."""
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(root))
+def write_buckets(result: DataFrame, root: str, batch_id: int) -> None:
+    """Write batch ``batch_id``'s version of the buckets present in ``result``."""
+    write_rows(result, root, batch_id)
 
 
-def read_result(spark: SparkSession, root: str, columns: list[str]) -> DataFrame | None:
-    """Current result table without its bucket column, or None before the first batch."""
-    if not _exists(spark, root):
-        return None
-    return spark.read.parquet(root).select(*columns)
+def read_result(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Current result table: for every bucket, the rows of its latest version.
+
+    The version list has at most one row per (batch, bucket) pair present, so
+    it is small next to the rows; the join keeps each bucket's newest batch.
+    """
+    df = spark.read.parquet(root)
+    latest = df.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH))
+    return df.join(latest, [BUCKET, BATCH], "left_semi").select(*columns)
 
 
 def result_exists(spark: SparkSession, root: str) -> bool:

@@ -59,7 +59,7 @@ def _bucketed_upsert(spark: SparkSession, result_root: str, buckets: int,
         if not store.result_exists(spark, result_root):
             touched = list(range(buckets))
         if touched:
-            store.overwrite_buckets(recompute(touched), result_root)
+            store.write_buckets(recompute(touched), result_root, batch_id)
     return handle
 
 
@@ -161,7 +161,7 @@ def ventilation_durations_stream(spark: SparkSession, source: str, out_root: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store_batch(batch, batch_id)
         if touched:
-            store.overwrite_buckets(recompute(touched), out_root)
+            store.write_buckets(recompute(touched), out_root, batch_id)
 
     return _run(flags.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
 
@@ -199,7 +199,7 @@ def sofa_first_day_stream(spark: SparkSession, sources: dict[str, str], stays: D
                         .select(F.from_json("payload", schema_of(name)).alias("r"), store.BUCKET)
                         .select("r.*", store.BUCKET))
                 store.write_rows(rows, f"{work_root}/{name}", batch_id)
-            table.refresh(sorted({r[store.BUCKET] for r in present}))
+            table.refresh(sorted({r[store.BUCKET] for r in present}), batch_id)
         finally:
             batch.unpersist()
 

@@ -14,7 +14,7 @@ import pytest
 
 from icuspark import jobs
 from icuspark.sources.tables import read_raw, table_path
-from icuspark.streaming import streams
+from icuspark.streaming import store, streams
 from icuspark.streaming import jobs as stream_jobs
 from icuspark.streaming.score import SCORE_STREAMS
 
@@ -89,7 +89,7 @@ def test_vitals_first_day_stream(spark, odd_dir):
     staged_run(files, lambda: streams.vitals_first_day_stream(
         spark, src, stays, f"{home}/out", f"{home}/work", f"{home}/ckpt", buckets=8,
         max_files_per_trigger=1))
-    got = spark.read.parquet(f"{home}/out").select(*stream_jobs.VITAL_COLUMNS)
+    got = store.read_result(spark, f"{home}/out", stream_jobs.VITAL_COLUMNS)
     assert_same_frames(got, jobs.vitals_first_day(spark, odd_dir))
 
 
@@ -102,7 +102,7 @@ def test_urine_output_first_day_stream(spark, odd_dir):
         spark, src, stays, f"{home}/out", f"{home}/work", f"{home}/ckpt", buckets=8,
         max_files_per_trigger=1))
     expected = jobs.urine_output_first_day(spark, odd_dir)
-    got = spark.read.parquet(f"{home}/out").select(*expected.columns)
+    got = store.read_result(spark, f"{home}/out", expected.columns)
     assert_same_frames(got, expected)
 
 
@@ -114,7 +114,7 @@ def test_ventilation_durations_stream_any_order(spark, odd_dir):
         spark, src, f"{home}/out", f"{home}/work", f"{home}/ckpt", buckets=8,
         max_files_per_trigger=1))
     expected = jobs.ventilation_durations(spark, odd_dir)
-    got = spark.read.parquet(f"{home}/out").select(*expected.columns)
+    got = store.read_result(spark, f"{home}/out", expected.columns)
     assert_same_frames(got, expected)
 
 
@@ -144,5 +144,5 @@ def test_sofa_first_day_stream(spark, odd_dir):
     reveal(moves)
     run()
     expected = jobs.sofa_scores(spark, odd_dir)
-    got = spark.read.parquet(f"{home}/out").select(*expected.columns)
+    got = store.read_result(spark, f"{home}/out", expected.columns)
     assert_same_frames(got, expected)
