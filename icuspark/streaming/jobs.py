@@ -19,9 +19,13 @@ from ..sources.tables import read_raw, table_path
 from . import store, streams
 
 
+# Version of the on-disk layout of stream state; a new layout starts fresh state.
+STATE_LAYOUT = 2
+
+
 def _home(spark: SparkSession, job: str, data_dir: str) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_dir(spark)}/streams/{job}-{tag}"
+    return f"{output_dir(spark)}/streams/layout-{STATE_LAYOUT}/{job}-{tag}"
 
 
 VITAL_COLUMNS = ["subject_id", "hadm_id", "icustay_id"] + [
