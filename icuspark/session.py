@@ -8,6 +8,7 @@ is what tests and single-machine runs use.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+# The private folder of a local session that names no checkpoint folder.
+_local_folder: str | None = None
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
@@ -64,10 +69,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    value = tempfile.mkdtemp(prefix="icuspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    global _local_folder
+    if _local_folder is None:
+        _local_folder = tempfile.mkdtemp(prefix="icuspark-ckpt-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_local_folder)
+    return _local_folder
 
 
 def output_dir(spark: SparkSession) -> str:
@@ -87,3 +94,15 @@ def cut_lineage(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Adds the folder that holds this package to the Python path of the workers.
+
+    Needed where the package is used from a source folder instead of being
+    installed; where that folder does not exist on a worker, it changes nothing.
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, paths)])
