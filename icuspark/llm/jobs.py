@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from icuspark.session import cut_lineage
 
-from . import bpe, chat, host_rules, line_spread, mixing
+from . import bpe, chat, host_rules, labelled, line_spread, mixing, quality_model, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -69,3 +69,32 @@ def bpe_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every document and decodes its ids again."""
     return bpe_digests(_table(spark, data_dir, "documents"), vocabulary_file())
+
+
+TOXIC_FOLDS, TOXIC_HELD_OUT = 5, 0
+QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document for toxicity with a model fitted outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    train = labelled.training_labels(_table(spark, data_dir, "labels"), "toxic", TOXIC_FOLDS, TOXIC_HELD_OUT,
+                                     toxicity.MAX_TRAINING_ROWS)
+    score = toxicity.scorer(*toxicity.fit(docs, train))
+    scored = docs.select("doc_id", labelled.held_out(F.col("doc_id"), TOXIC_FOLDS, TOXIC_HELD_OUT).alias("held_out"),
+                         score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document for quality with a network fitted outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    pool = quality_model.pooler(quality_model.word_vectors(docs))
+    pooled = cut_lineage(docs.select("doc_id", pool("text").alias("features")))
+    train = labelled.training_labels(_table(spark, data_dir, "labels"), "quality", QUALITY_FOLDS, QUALITY_HELD_OUT,
+                                     quality_model.MAX_TRAINING_ROWS)
+    score = quality_model.scorer(quality_model.fit_network(pooled, train))
+    scored = pooled.select("doc_id",
+                           labelled.held_out(F.col("doc_id"), QUALITY_FOLDS, QUALITY_HELD_OUT).alias("held_out"),
+                           score("features").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
