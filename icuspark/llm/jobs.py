@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from icuspark.session import cut_lineage
 
-from . import bpe, chat, host_rules, labelled, line_spread, mixing, quality_model, toxicity
+from . import (bpe, chat, host_rules, labelled, line_spread, mixing, nearest, ngram_join, quality_model, repeats,
+               toxicity)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -98,3 +99,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                            labelled.held_out(F.col("doc_id"), QUALITY_FOLDS, QUALITY_HELD_OUT).alias("held_out"),
                            score("features").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return nearest.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def ngram_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return ngram_join.ngram_components(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the passages that occur elsewhere too."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents"), carry=["doc_id"])
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
