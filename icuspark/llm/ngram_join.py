@@ -114,15 +114,26 @@ def _owners(grams: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.minimum.reduceat(keys, starts), np.maximum.reduceat(keys, starts), grams[starts]
 
 
-def _count_own(table: pa.Table) -> pa.Table:
-    """For one column block: how many n-grams each class has for itself."""
+def _count_own(table: pa.Table, n_parts: int) -> pa.Table:
+    """For one column block: how many n-grams each class has for itself, packed by parts of the classes."""
     grams = np.concatenate([np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()])
     keys = []
     for g, k, i in zip(table["grams"].to_pylist(), table["keys"].to_pylist(), table["owners"].to_pylist()):
         keys.append(np.frombuffer(k, np.int64)[np.frombuffer(i, np.uint16 if len(i) * 4 == len(g) else np.uint32)])
     low, high, _ = _owners(grams, np.concatenate(keys))
     key, own = np.unique(low[low == high], return_counts=True)
-    return pa.table({"key": key, "own": own.astype(np.int64)})
+    part = key % n_parts
+    order = np.argsort(part, kind="stable")
+    used, cuts = np.unique(part[order], return_index=True)
+    cuts = np.append(cuts, len(key))
+    return pa.table({"part": used, "keys": _binary(key[order], cuts), "own": _binary(own[order].astype(np.int32), cuts)})
+
+
+def _add_own(table: pa.Table) -> pa.Table:
+    """For one part of the classes: their counts over all column blocks."""
+    joined = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
+    key, place = np.unique(joined("keys", np.int64), return_inverse=True)
+    return pa.table({"key": key, "own": np.bincount(place, joined("own", np.int32)).astype(np.int64)})
 
 
 def _column_blocks(n_blocks: int):
@@ -269,8 +280,8 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     blocks = lambda entries: max(1, int((entries or 0) // block_entries) + 1)
     n_blocks = blocks(signed.agg(F.sum(F.col("n") * 0.35)).first()[0])
     own = (docs.select("text").mapInArrow(_first_grams(n_blocks), "block long, grams binary, keys binary, owners binary")
-           .groupBy("block").applyInArrow(_count_own, "key long, own long")
-           .groupBy("key").agg(F.sum("own").alias("own")))
+           .groupBy("block").applyInArrow(lambda t: _count_own(t, n_blocks), "part long, keys binary, own binary")
+           .groupBy("part").applyInArrow(_add_own, "key long, own long"))
     classes = signed.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("first_id"))
     live = (classes.join(own, "key", "left").where(F.coalesce("own", F.lit(0)) <= spare(F.col("n")))
             .select(F.col("first_id").alias("live_id")).distinct())
@@ -279,9 +290,9 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
             .where(F.length("grams") > 0))
     key = F.arrow_udf(lambda g: pa.array([_class_key(np.frombuffer(x, np.uint64)) for x in g.to_pylist()], pa.int64()), "long")
     sets = cut_lineage(sets.select(key("grams").alias("key"), (F.length("grams") / 8).cast("long").alias("n"), "grams"))
-    n_blocks = blocks(sets.agg(F.sum("n")).first()[0])
+    n_set_blocks = blocks(sets.agg(F.sum("n")).first()[0])
     rarest = F.arrow_udf(_rarest, "array<long>")
-    rare = (sets.mapInArrow(_column_blocks(n_blocks), "block long, key long, n long, grams binary")
+    rare = (sets.mapInArrow(_column_blocks(n_set_blocks), "block long, key long, n long, grams binary")
             .groupBy("block").applyInArrow(_shared_grams, "key long, n long, shared binary")
             .groupBy("key", "n").agg(F.collect_list("shared").alias("shared"))
             .select("key", F.explode(rarest("n", "shared")).alias("gram")))
