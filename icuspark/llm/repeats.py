@@ -40,7 +40,7 @@ LENGTH = 400
 SEED = 32
 CHUNK = 1 << 21
 SPANS_PER_GROUP = 8_000
-_RUN = "struct<seed:long,span:long,first:int,last:int,anchor:int>"
+_RUN = {"seed": "long", "span": "long", "first": "int", "last": "int", "anchor": "int"}
 
 
 def _least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -94,10 +94,9 @@ def _runs(texts: pa.Array) -> pa.Array:
         at = end
     columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 5
     types = [pa.int64()] * 2 + [pa.int32()] * 3
-    runs = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                      names=["seed", "span", "first", "last", "anchor"])
-    ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else [0]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)
+    ends = pa.array(np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else [0], pa.int32())
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(c, t)) for c, t in zip(columns, types)],
+                                      names=list(_RUN))
 
 
 def _cut_spans(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -134,8 +133,10 @@ def repeated_ranges(docs: DataFrame, text: str = "text") -> DataFrame:
     let_workers_import(docs.sparkSession)
     key = F.xxhash64(text).alias("text_key")
     long_texts = docs.where(F.octet_length(text) >= LENGTH)
-    find = F.arrow_udf(_runs, f"array<{_RUN}>")
-    runs = cut_lineage(long_texts.select(key, find(text).alias("runs"))).select("text_key", F.inline("runs"))
+    # One array per field takes half the room of an array of structs.
+    find = F.arrow_udf(_runs, "struct<" + ",".join(f"{name}:array<{kind}>" for name, kind in _RUN.items()) + ">")
+    runs = cut_lineage(long_texts.select(key, find(text).alias("runs")).select("text_key", "runs.*"))
+    runs = runs.select("text_key", F.inline(F.arrays_zip(*_RUN)))
     spans = cut_lineage(runs.groupBy("seed", "span").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "first", "last", "anchor")).alias("one")))
     whole = (runs.join(spans.where("n > 1"), ["seed", "span"], "leftsemi")
