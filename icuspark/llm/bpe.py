@@ -1,12 +1,12 @@
 """Byte-pair encoding and decoding with forced cuts.
 
 A pair of neighbouring bytes that stands in no token of the vocabulary can never
-be merged, so every text may be cut there.  A first cut before each space that
-follows a non-space also respects the vocabulary's own word pattern; the
-fragments between such cuts repeat a lot, so each worker encodes a fragment once
-and then concatenates stored results.  Inside a fragment, the words of the
-pattern are cut again at every pair that no token holds, and only the remaining
-short runs go through the merges.
+be merged, so a text may be cut between the two with certainty.  The cuts used
+are those before white space, where the vocabulary's own word pattern ends a
+word too.  Which bytes allow them is read off the vocabulary: some tokens hold a
+space behind a no-break space, for example, so behind its last byte there is no
+cut.  The fragments, mostly a space and a word, repeat a lot: a worker encodes
+each one once and then concatenates stored results.
 
 Texts are independent rows: there is no shuffle, and a worker's store of
 fragments is emptied when it is full, which costs time but changes nothing.
@@ -17,22 +17,24 @@ special tokens found in a text become their own ids, as the vocabulary file says
 
 from __future__ import annotations
 
-import heapq
 import json
-from collections.abc import Callable, Iterator
+import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from icuspark.session import let_workers_import
 
-# The split pattern of the byte-level vocabulary.
-PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPACES = b" \t\n\v\f\r"
 STORED_FRAGMENTS = 400_000
+TEXTS_AT_ONCE = 256
 
 
 def _byte_letters() -> dict[str, int]:
@@ -43,106 +45,50 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def joined_pairs(tokens: list[bytes]) -> np.ndarray:
+    """Which pairs of bytes (first, second) stand next to each other inside some token."""
+    joined = np.zeros((256, 256), bool)
+    for token in tokens:
+        joined[list(token[:-1]), list(token[1:])] = True
+    return joined
+
+
+def fragment_pattern(joined: np.ndarray) -> re.Pattern:
+    """Matches the fragments of a text between its certain cuts before white space.
+
+    Where the last byte of a character allows no cut, the fragment goes on
+    through the white space.  Characters beyond the basic plane count as such.
+    """
+    unsure = {b for b in range(256) if b not in SPACES and joined[b, list(SPACES)].any()}
+    behind = "".join(re.escape(chr(c)) for c in range(0x10000)
+                     if not 0xD800 <= c < 0xE000 and chr(c).encode()[-1] in unsure)
+    return re.compile(rf"[ \t-\r]*[^ \t-\r]+(?:(?<=[{behind}\U00010000-\U0010ffff])[ \t-\r]+[^ \t-\r]*)*|[ \t-\r]+")
+
+
 class ByteBPE:
-    """Encoder and decoder for one vocabulary file."""
-
-    def __init__(self, vocabulary: dict):
-        letters = _byte_letters()
-        to_bytes = lambda token: bytes(letters[c] for c in token)
-        model = vocabulary["model"]
-        self.tokens = {i: to_bytes(t) for t, i in model["vocab"].items()}
-        self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
-        self.tokens |= {i: t.encode() for t, i in self.special.items()}
-        ids = {token: i for i, token in self.tokens.items()}
-        self.byte_ids = [ids.get(bytes([b])) for b in range(256)]
-        self.merges = {}
-        for rank, merge in enumerate(model["merges"]):
-            a, b = map(to_bytes, merge if isinstance(merge, list) else merge.split(" "))
-            self.merges[ids[a], ids[b]] = (rank, ids[a + b])
-        self.joined = np.zeros((256, 256), bool)
-        for token in self.tokens.values():
-            for a, b in zip(token, token[1:]):
-                self.joined[a, b] = True
-        # Where no token holds a space behind another byte, each such place is a certain cut.
-        self.cut_at_spaces = not self.joined[np.arange(256) != 32, 32].any()
-        self.special_pattern = (regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-                                if self.special else None)
+    """Encoder and decoder for the text of one vocabulary file."""
+
+    def __init__(self, vocabulary: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        letters, parsed = _byte_letters(), json.loads(vocabulary)
+        self.tokens = {i: bytes(letters[c] for c in t) for t, i in parsed["model"]["vocab"].items()}
+        self.fragments = fragment_pattern(joined_pairs(list(self.tokens.values()))).findall
+        self.tokens |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
         self.stored: dict[str, list[int]] = {}
 
-    def _merge(self, run: bytes) -> list[int]:
-        """Merges one run, the lowest rank first and from the left."""
-        ids = [self.byte_ids[b] for b in run]
-        merges = self.merges
-        if len(ids) < 24:
-            while len(ids) > 1:
-                best = min(((merges.get(pair, (1 << 60, 0)), i) for i, pair in enumerate(zip(ids, ids[1:]))))
-                if best[0][0] == 1 << 60:
-                    break
-                ids[best[1]:best[1] + 2] = [best[0][1]]
-            return ids
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(*merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        heap = [(rank, i, pair, new) for rank, new, i, pair in heap]
-        heapq.heapify(heap)
-        while heap:
-            _, i, pair, new = heapq.heappop(heap)
-            j = after[i]
-            if ids[i] != pair[0] or j >= len(ids) or ids[j] != pair[1]:
-                continue
-            ids[i], ids[j], after[i] = new, None, after[j]
-            if after[j] < len(ids):
-                before[after[j]] = i
-            for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right < len(ids) and (found := merges.get((ids[left], ids[right]))):
-                    heapq.heappush(heap, (found[0], left, (ids[left], ids[right]), found[1]))
-        return [i for i in ids if i is not None]
-
-    def _encode_fragment(self, fragment: str) -> list[int]:
-        ids: list[int] = []
-        for word in PATTERN.findall(fragment):
-            data = word.encode()
-            start = 0
-            for cut in range(1, len(data)):
-                if not self.joined[data[cut - 1], data[cut]]:
-                    ids += self._merge(data[start:cut])
-                    start = cut
-            ids += self._merge(data[start:])
-        return ids
-
-    def _fragments(self, text: str) -> Iterator[str]:
-        """Cuts before every space that follows another character; a run of spaces stays whole."""
-        if not self.cut_at_spaces:
-            yield text
-            return
-        first, *rest = text.split(" ")
-        if first:
-            yield first
-        gap = " "
-        for word in rest:
-            if word:
-                yield gap + word
-                gap = " "
-            else:
-                gap += " "
-        if len(gap) > 1:
-            yield gap[1:]
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        parts = self.special_pattern.split(text) if self.special_pattern else [text]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        fragments = [self.fragments(t) for t in texts]
+        if len(self.stored) > STORED_FRAGMENTS:
+            self.stored.clear()
         stored = self.stored
-        for i, part in enumerate(parts):
-            if i % 2:
-                ids.append(self.special[part])
-                continue
-            for fragment in self._fragments(part):
-                found = stored.get(fragment)
-                if found is None:
-                    if len(stored) >= STORED_FRAGMENTS:
-                        stored.clear()
-                    found = stored[fragment] = self._encode_fragment(fragment)
-                ids += found
-        return ids
+        new = list({f for fs in fragments for f in fs if f not in stored})
+        for fragment, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            stored[fragment] = found.ids
+        return [np.fromiter(chain.from_iterable(map(stored.__getitem__, fs)), np.int32) for fs in fragments]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
@@ -150,7 +96,7 @@ class ByteBPE:
 
 @lru_cache(maxsize=2)
 def _loaded(vocabulary: str) -> ByteBPE:
-    return ByteBPE(json.loads(vocabulary))
+    return ByteBPE(vocabulary)
 
 
 def codec(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
@@ -165,11 +111,11 @@ def codec(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column],
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe, ends, ids = _loaded(shared.value), [0], []
-        for text in texts:
-            ids.append(np.array(bpe.encode(text.as_py() or ""), np.int32))
-            ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        bpe, ids = _loaded(shared.value), [np.zeros(0, np.int32)]
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            ids += bpe.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+        ends = np.cumsum([len(i) for i in ids])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
