@@ -18,23 +18,22 @@ special tokens found in a text become their own ids, as the vocabulary file says
 from __future__ import annotations
 
 import json
-import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from icuspark.session import let_workers_import
 
 SPACES = b" \t\n\v\f\r"
 STORED_FRAGMENTS = 400_000
-TEXTS_AT_ONCE = 256
+# The word pattern of the byte-level vocabularies.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_letters() -> dict[str, int]:
@@ -69,26 +68,29 @@ class ByteBPE:
     """Encoder and decoder for the text of one vocabulary file."""
 
     def __init__(self, vocabulary: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         letters, parsed = _byte_letters(), json.loads(vocabulary)
-        self.tokens = {i: bytes(letters[c] for c in t) for t, i in parsed["model"]["vocab"].items()}
-        self.fragments = fragment_pattern(joined_pairs(list(self.tokens.values()))).findall
-        self.tokens |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
-        self.stored: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        fragments = [self.fragments(t) for t in texts]
-        if len(self.stored) > STORED_FRAGMENTS:
-            self.stored.clear()
-        stored = self.stored
-        new = list({f for fs in fragments for f in fs if f not in stored})
-        for fragment, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            stored[fragment] = found.ids
-        return [np.fromiter(chain.from_iterable(map(stored.__getitem__, fs)), np.int32) for fs in fragments]
+        ids = {bytes(letters[c] for c in t): i for t, i in parsed["model"]["vocab"].items()}
+        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.tokens = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.fragments = fragment_pattern(joined_pairs(list(ids))).findall
+        for special in self.special:
+            ids.pop(special.encode(), None)
+        # Merges run in the order of their ids, as byte-level vocabularies number them.
+        self.merges = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ids, special_tokens=self.special)
+        self.stored: dict[str, bytes] = {}
+
+    def _encode_fragment(self, fragment: str) -> bytes:
+        if any(s in fragment for s in self.special):
+            return np.array(self.merges.encode(fragment, allowed_special="all"), np.int32).tobytes()
+        return np.array(self.merges.encode_ordinary(fragment), np.int32).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        fragments, stored = self.fragments(text), self.stored
+        if len(stored) > STORED_FRAGMENTS:
+            stored.clear()
+        for fragment in set(fragments).difference(stored):
+            stored[fragment] = self._encode_fragment(fragment)
+        return np.frombuffer(b"".join(map(stored.__getitem__, fragments)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
@@ -112,8 +114,7 @@ def codec(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column],
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe, ids = _loaded(shared.value), [np.zeros(0, np.int32)]
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            ids += bpe.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+        ids += [bpe.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([len(i) for i in ids])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
 
