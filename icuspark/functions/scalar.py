@@ -11,14 +11,20 @@ _CMP = {"<": lambda v, t: v < t, "<=": lambda v, t: v <= t,
         ">": lambda v, t: v > t, ">=": lambda v, t: v >= t}
 
 
+def _seconds(start: Column, end: Column) -> Column:
+    """Seconds between two times without a zone, whatever the session's zone."""
+    return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second").cast("decimal(20,6)")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Minute boundaries crossed from ``start`` to ``end`` (both truncated to the minute)."""
-    return F.timestamp_diff("MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end))
+    epoch = F.lit("1970-01-01 00:00:00")
+    return F.floor(_seconds(epoch, end) / 60) - F.floor(_seconds(epoch, start) / 60)
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """Exact elapsed hours from ``start`` to ``end`` as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 3.6e9
+    return _seconds(start, end).cast("double") / 3600
 
 
 def score_bands(value: Column, rules: Sequence[tuple[int, str, float]]) -> Column:

@@ -36,6 +36,13 @@ def sofa_inputs(t: Tables) -> sofa.Inputs:
                        t.ventilation_classification)
 
 
+def weight_inputs(t: Tables) -> sofa.Inputs:
+    """The same inputs with the chart table itself: its filter on a few weight codes reaches the scan."""
+    return sofa.Inputs(t.icustays, t.chartevents, t.labevents, t.outputevents,
+                       t.inputevents_cv, t.inputevents_mv, t.noteevents, t.blood_gas_first_day,
+                       t.ventilation_classification)
+
+
 # First-day feature tables ------------------------------------------------------------
 
 def vitals_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +129,13 @@ def echo_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return sofa.stay_weight_of(sofa_inputs(t))
+    return sofa.stay_weight_of(weight_inputs(t))
 
 
 def vasopressors_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return vasopressors.vasopressors_cv(t.icustays, t.inputevents_cv,
-                                        sofa.stay_weight_of(sofa_inputs(t)))
+                                        sofa.stay_weight_of(weight_inputs(t)))
 
 
 def vasopressors_mv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.sizing import broadcast_if_small
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUANTILE_ACCURACY = 10000  # rank error at most 1/10000 of the values
@@ -43,7 +42,8 @@ def data_quality_report(stays: DataFrame, chart: DataFrame, labs: DataFrame, out
                        F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("_stay_key_repeated")),
         stay_rules)
 
-    st = stays.select(F.col("icustay_id").alias("_sid"), F.col("hadm_id").alias("_stay_hadm"))
+    # A repeated stay key must not multiply the chart rows.
+    st = stays.groupBy(F.col("icustay_id").alias("_sid")).agg(F.min("hadm_id").alias("_stay_hadm"))
     ch = chart.select("row_id", "icustay_id", "hadm_id", "error").join(
         st, F.col("icustay_id") == F.col("_sid"), "left")
     chart_rules = [
@@ -122,8 +122,7 @@ def item_frequency(events: dict[str, DataFrame], items: DataFrame) -> DataFrame:
               .groupBy("table_name", "itemid")
               .agg(F.countDistinct("row_id").alias("n_rows"),
                    F.countDistinct("subject_id").alias("n_subjects")))
-    # The item dictionary does not grow with the events; broadcast it once its size is checked.
-    d = broadcast_if_small(items.select("itemid", "label", "linksto"))
+    d = items.select("itemid", "label", "linksto")
     out = counts.join(d, "itemid", "left")
     return out.select("table_name", "itemid", "n_rows", "n_subjects", "label",
                       F.coalesce(F.col("linksto") == F.col("table_name"), F.lit(False)).alias("known"))
@@ -181,12 +180,8 @@ def chartevents_dedup(chart: DataFrame) -> DataFrame:
 
 
 def lookup_join_items(chart_dedup: DataFrame, items: DataFrame) -> DataFrame:
-    """Every chart row with its dictionary label, category and unit (NULL when unknown).
-
-    The dictionary does not grow with the events; it is broadcast once its
-    row count is checked against the bound, and shuffled otherwise.
-    """
-    d = broadcast_if_small(items.select("itemid", "label", "category", "unitname"))
+    """Every chart row with its dictionary label, category and unit (NULL when unknown)."""
+    d = items.select("itemid", "label", "category", "unitname")
     return chart_dedup.select("row_id", "icustay_id", "itemid", "charttime", "valuenum").join(
         d, "itemid", "left").select("row_id", "icustay_id", "itemid", "charttime", "valuenum",
                                     "label", "category", "unitname")

@@ -47,8 +47,8 @@ def score_chart_items() -> list[int]:
 
 
 def score_chart_rows(chart: DataFrame) -> DataFrame:
-    """The chart rows the score needs: one filter, pushed into a single scan of the table."""
-    return chart.where(F.col("itemid").isin(score_chart_items()))
+    """The chart rows and columns the score needs: one filter, pushed into a single scan of the table."""
+    return chart.where(F.col("itemid").isin(score_chart_items())).drop("storetime", "valueuom", "warning")
 
 
 def pao2fio2_by_ventilation(arterial: DataFrame, episodes: DataFrame) -> DataFrame:

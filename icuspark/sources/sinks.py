@@ -39,10 +39,18 @@ def _read_pointer(spark: SparkSession, root: str) -> str | None:
 
 
 def _write_pointer(spark: SparkSession, root: str, version: str) -> None:
-    fs, current = _fs(spark, f"{root}/_CURRENT")
-    out = fs.create(current, True)
+    """Writes the pointer beside the current one and renames it over that in one step."""
+    fs, new = _fs(spark, f"{root}/_CURRENT.{version}")
+    out = fs.create(new, False)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
+    jvm = spark.sparkContext._jvm
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(new, jvm.org.apache.hadoop.fs.Path(f"{root}/_CURRENT"), options)
 
 
 def materialize_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
