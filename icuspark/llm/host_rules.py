@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import NOT_SPACE, SPACE, has_word, lines, words
+from icuspark.session import cut_lineage
+
+from .text import SPACE, has_word, lines, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -106,5 +108,9 @@ def judge(measured: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE) -> DataF
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    return judge(measure(docs)).where("kept").select("row.*")
+    """The documents that pass, with their columns unchanged.
+
+    The measures are stored first.  Otherwise the filter would be moved below
+    them and repeat their expressions for every word of a text.
+    """
+    return judge(cut_lineage(measure(docs))).where("kept").select("row.*")
