@@ -20,7 +20,7 @@ from . import store, streams
 
 
 # Version of the on-disk layout of stream state; a new layout starts fresh state.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def _home(spark: SparkSession, job: str, data_dir: str) -> str:

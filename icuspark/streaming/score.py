@@ -1,11 +1,9 @@
 """The first-day SOFA table kept current from event rows that keep arriving.
 
-Rows of the eight event tables are stored per patient bucket (see
-:mod:`.store`); after each batch the touched buckets are rescored by the batch
-score plan and written as that batch's version of those buckets.  A patient's score
-depends only on that patient's rows (labs and notes join by admission, the
-rest by stay, and admissions and stays belong to one patient), so rescoring a
-bucket from its stored rows gives exactly the rows the full job would.
+A patient's score depends only on that patient's rows (labs and notes join by
+admission, the rest by stay, and admissions and stays belong to one patient),
+so scoring the patients a batch touched from their stored rows gives exactly
+the rows the full job would; all other rows stay as they were.
 """
 
 from __future__ import annotations
@@ -22,70 +20,29 @@ SCORE_STREAMS = ("chartevents", "labevents", "outputevents", "inputevents_cv", "
                  "noteevents", "blood_gas_first_day", "ventilation_classification")
 
 
-def with_patient_bucket(df: DataFrame, stays: DataFrame, buckets: int) -> DataFrame:
-    """Add the patient bucket; rows keyed only by stay take their patient from the stay table."""
-    if "subject_id" not in df.columns:
-        df = df.join(stays.select("icustay_id", "subject_id"), "icustay_id", "left")
-    return df.withColumn(store.BUCKET, store.bucket_of(F.col("subject_id"), buckets))
+def score_table(spark: SparkSession, stays: DataFrame, out_root: str, work_root: str,
+                buckets: int = 64) -> store.MaintainedTable:
+    """The score of every stay as a table maintained per patient."""
+    return store.MaintainedTable(
+        spark, {name: schema_of(name) for name in SCORE_STREAMS}, "subject_id",
+        lambda some_stays, tables: sofa.sofa_first_day(sofa.Inputs(some_stays, **tables)),
+        out_root, work_root, stays, buckets)
 
 
-class ScoreTable:
-    """Score table at ``out_root`` with its row stores under ``work_root``."""
+def score_rows(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of an event table that can change a score."""
+    return rows.where(F.col("itemid").isin(sofa.score_chart_items())) if name == "chartevents" else rows
 
-    def __init__(self, spark: SparkSession, stays: DataFrame, out_root: str, work_root: str,
-                 buckets: int = 64):
-        self.spark = spark
-        self.stays = stays
-        self.out_root = out_root
-        self.work_root = work_root
-        self.buckets = buckets
 
-    def add_rows(self, tables: dict[str, DataFrame], batch_id: int) -> list[int]:
-        """Store one batch of new rows per table; return the patient buckets they touch."""
-        touched: set[int] = set()
-        for name, rows in sorted(tables.items()):
-            columns = [f.name for f in schema_of(name).fields]
-            rows = with_patient_bucket(rows.select(*columns), self.stays, self.buckets).persist()
-            try:
-                found = store.touched_buckets(rows)
-                if found:
-                    store.write_rows(rows.select(*columns, store.BUCKET),
-                                     f"{self.work_root}/{name}", batch_id)
-                    touched.update(found)
-            finally:
-                rows.unpersist()
-        return sorted(touched)
-
-    def scores_of(self, touched: list[int]) -> DataFrame:
-        """Scores of every stay in the given buckets, from the rows stored so far."""
-        tables = {name: store.read_rows(self.spark, f"{self.work_root}/{name}", schema_of(name),
-                                        touched) for name in SCORE_STREAMS}
-        stays = self.stays.where(store.bucket_of(F.col("subject_id"), self.buckets).isin(touched))
-        scores = sofa.sofa_first_day(sofa.Inputs(stays, **tables))
-        return scores.withColumn(store.BUCKET, store.bucket_of(F.col("subject_id"), self.buckets))
-
-    def refresh(self, touched: list[int], batch_id: int) -> None:
-        """Rescore touched buckets (every bucket before the table first exists) as a new version."""
-        if not store.result_exists(self.spark, self.out_root):
-            touched = list(range(self.buckets))
-        if touched:
-            store.write_buckets(self.scores_of(touched), self.out_root, batch_id)
-
-    def read(self) -> DataFrame:
-        return store.read_result(self.spark, self.out_root, list(sofa.SCORE_COLUMNS))
-
-
-def merge_new_rows(table: ScoreTable, tables: dict[str, DataFrame], batch_id: int) -> bool:
+def merge_new_rows(table: store.MaintainedTable, tables: dict[str, DataFrame], batch_id: int) -> bool:
     """Merge one batch of new event rows into the score table, at most once per ``batch_id``.
 
-    A marker file records each merged batch after its upsert succeeded.  A
-    batch already marked is skipped; a batch interrupted before its marker is
-    merged again, which rewrites the same row folders and the same scores.
-    Returns whether the batch was merged now.
+    An interrupted batch is merged when it is given again.  Returns whether the
+    batch was merged now.
     """
-    marker = f"{table.work_root}/_merged/{batch_id}"
-    if store.path_exists(table.spark, marker):
+    if store.published(table.spark, table.out_root, batch_id):
         return False
-    table.refresh(table.add_rows(tables, batch_id), batch_id)
-    store.touch(table.spark, marker)
+    for name, rows in sorted(tables.items()):
+        table.add_rows(name, table.with_unit(score_rows(name, rows)), batch_id)
+    table.refresh(batch_id)
     return True

@@ -1,94 +1,140 @@
-"""Bucketed stores that let a stream recompute only the patients it touched.
-
-A stream of event rows is kept as an append-only *row store*: every
-micro-batch writes its rows to ``<root>/batch_id=<b>/bucket=<k>``, where the
-bucket is a hash of the patient (or stay) key.  A batch whose folder is
-already complete (its ``_SUCCESS`` marker exists) is not written again, so a
-micro-batch replayed after a failure adds nothing twice and nothing is ever
-deleted.
-
-Results live in a *result table* with the same layout.  After a micro-batch,
-the buckets it touched are recomputed in full from the row store (partition
-pruning reads only those buckets) and written as that batch's version of
-those buckets; readers take, for every bucket, its latest version.  Every
-bucket is a pure function of the rows stored for it, so the current table
-equals the batch job over the same rows, whatever the order, lateness or
-repetition of rows, and a replay changes nothing.
+"""Tables that a stream keeps current by recomputing only what it touched.
+
+A *unit* is a patient (or stay) whose results depend on its own rows alone.
+Every micro-batch adds its rows to an append-only *row store*, one folder per
+batch and table.  The results of the units it touched are then computed again
+from all their stored rows and written as that batch's version; readers take
+the latest version of each unit.  A version also holds one marker row per
+unit, so a unit that has no results any more is known to have none.
+
+The table therefore equals the batch job over the same rows, whatever their
+order, lateness or repetition.
+
+Each attempt at a folder writes to a name of its own and is renamed when it is
+complete.  An interrupted batch leaves nothing that readers see, and a batch
+that is played again skips the folders it had finished.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+UNIT = "unit"
 BUCKET = "bucket"
 BATCH = "batch_id"
+IS_RESULT = "is_result"
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    """Stable bucket number in ``[0, buckets)`` of a key (NULL keys share one bucket)."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def write_rows(rows: DataFrame, root: str, batch_id: int) -> None:
-    """Store one micro-batch's rows (carrying ``bucket``) under its batch folder, once."""
-    folder = f"{root}/{BATCH}={batch_id}"
-    if _exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        return
-    rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+def unit_of(key: Column) -> Column:
+    """Number of the unit a key belongs to; NULL keys share one."""
+    return F.xxhash64(key)
 
 
-def read_rows(spark: SparkSession, root: str, schema: T.StructType,
-              buckets: list[int] | None = None) -> DataFrame:
-    """Rows stored so far, restricted to ``buckets`` (partition-pruned); typed by ``schema``."""
-    if not _exists(spark, root):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(root)
-    if buckets is not None:
-        df = df.where(F.col(BUCKET).isin(buckets))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _fs(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def touched_buckets(batch: DataFrame) -> list[int]:
-    """Distinct buckets of a micro-batch; at most the bucket count, so safe to collect."""
-    return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+def published(spark: SparkSession, root: str, batch_id: int | str = "*") -> bool:
+    """Whether a complete folder of this batch (or of any) exists."""
+    fs, pattern = _fs(spark, f"{root}/{BATCH}={batch_id}")
+    return len(fs.globStatus(pattern) or []) > 0
 
 
-def write_buckets(result: DataFrame, root: str, batch_id: int) -> None:
-    """Write batch ``batch_id``'s version of the buckets present in ``result``."""
-    write_rows(result, root, batch_id)
+def publish(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write a batch's folder under ``root``, once."""
+    spark = df.sparkSession
+    if published(spark, root, batch_id):
+        return
+    attempt = f"{root}/_attempts/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(attempt)
+    fs, done = _fs(spark, attempt)
+    if not fs.rename(done, _fs(spark, f"{root}/{BATCH}={batch_id}")[1]):
+        raise OSError(f"could not publish batch {batch_id} of {root}")
 
 
 def read_result(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Current result table: for every bucket, the rows of its latest version.
-
-    The version list has at most one row per (batch, bucket) pair present, so
-    it is small next to the rows; the join keeps each bucket's newest batch.
-    """
+    """Current rows of a result table: the latest version of every unit."""
     df = spark.read.parquet(root)
-    latest = df.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH))
-    return df.join(latest, [BUCKET, BATCH], "left_semi").select(*columns)
-
+    latest = df.groupBy(UNIT).agg(F.max(BATCH).alias(BATCH))
+    return df.join(latest, [UNIT, BATCH], "left_semi").where(IS_RESULT).select(*columns)
 
-def result_exists(spark: SparkSession, root: str) -> bool:
-    return _exists(spark, root)
 
+class MaintainedTable:
+    """Result table at ``out_root`` with its row stores under ``work_root``.
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
-
+    ``compute(stays, tables)`` returns the results of the stays and event rows
+    it is given; ``key`` is the column of its result that tells units apart.
+    With ``stays``, every stay is in the result from the first version on, also
+    if it has no events.  Stored rows are split into ``buckets`` folders by
+    unit, so that a small batch reads few of them again.
+    """
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (parents included)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+    def __init__(self, spark: SparkSession, schemas: dict[str, T.StructType], key: str,
+                 compute: Callable[[DataFrame | None, dict[str, DataFrame]], DataFrame],
+                 out_root: str, work_root: str, stays: DataFrame | None = None, buckets: int = 64):
+        self.spark = spark
+        self.schemas = schemas
+        self.key = key
+        self.compute = compute
+        self.out_root = out_root
+        self.work_root = work_root
+        self.stays = stays
+        self.buckets = buckets
+
+    def with_unit(self, rows: DataFrame) -> DataFrame:
+        """Add each row's unit; rows keyed only by stay take their patient from the stay table."""
+        if self.key not in rows.columns:
+            rows = rows.join(self.stays.select("icustay_id", self.key).distinct(), "icustay_id", "left")
+        return rows.withColumn(UNIT, unit_of(F.col(self.key)))
+
+    def add_rows(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows of one table; they carry their ``unit``."""
+        rows = rows.select(*self.schemas[name].fieldNames(), UNIT,
+                           F.pmod(UNIT, F.lit(self.buckets)).cast("int").alias(BUCKET))
+        publish(rows, f"{self.work_root}/{name}", batch_id, [BUCKET])
+
+    def _stored(self, name: str) -> DataFrame:
+        extra = [T.StructField(UNIT, T.LongType()), T.StructField(BUCKET, T.IntegerType()),
+                 T.StructField(BATCH, T.LongType())]
+        schema = T.StructType(self.schemas[name].fields + extra)
+        root = f"{self.work_root}/{name}"
+        if not published(self.spark, root):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(root)
+
+    def refresh(self, batch_id: int) -> None:
+        """Write a new version of every unit the batch touched; the first version holds all units."""
+        if published(self.spark, self.out_root, batch_id):
+            return
+        stored = {name: self._stored(name) for name in self.schemas}
+        first = not published(self.spark, self.out_root)
+        touched = None
+        for rows in stored.values():
+            part = (rows if first else rows.where(F.col(BATCH) == batch_id)).select(UNIT, BUCKET)
+            touched = part if touched is None else touched.unionByName(part)
+        touched = touched.distinct()
+        if first:
+            results = self.compute(self.stays, {n: r.select(*self.schemas[n].fieldNames())
+                                                for n, r in stored.items()})
+        else:
+            # At most as many numbers as there are buckets.
+            used = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+            again = {n: r.where(F.col(BUCKET).isin(used)).join(touched.select(UNIT), UNIT, "left_semi")
+                     .select(*self.schemas[n].fieldNames()) for n, r in stored.items()}
+            stays = self.stays
+            if stays is not None:
+                stays = (stays.withColumn(UNIT, unit_of(F.col(self.key)))
+                         .join(touched.select(UNIT), UNIT, "left_semi").select(*stays.columns))
+            results = self.compute(stays, again)
+        results = results.withColumns({UNIT: unit_of(F.col(self.key)), IS_RESULT: F.lit(True)})
+        markers = touched.select(UNIT, F.lit(False).alias(IS_RESULT))
+        publish(results.unionByName(markers, allowMissingColumns=True), self.out_root, batch_id)
+
+    def read(self, columns: list[str]) -> DataFrame:
+        return read_result(self.spark, self.out_root, columns)

@@ -4,17 +4,14 @@
   ``dropDuplicates`` (state in the checkpoint) or a stateless parse, written
   by the exactly-once Parquet file sink.
 * Features and the score must take late rows at any delay, so they use no
-  watermark.  Their micro-batches are handled by :mod:`.store`: rows go to a
-  bucketed row store and only the touched buckets are recomputed by the same
-  batch plans, then upserted into the result table.  The checkpoint keeps the
-  consumed offsets; a restart resumes after the last committed micro-batch and
-  a replayed one rewrites identical folders.
+  watermark.  Their micro-batches are handled by :mod:`.store`: rows are kept,
+  and the patients they touch are computed again by the same batch plans.  The
+  checkpoint keeps the consumed offsets; a restart resumes after the last
+  committed micro-batch, and a replayed one finishes what was left undone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +19,7 @@ from ..operators import filter_items
 from ..plans import echo, urine, ventilation, vitals
 from ..sources.schemas import schema_of
 from . import store
-from .score import SCORE_STREAMS, ScoreTable, with_patient_bucket
+from .score import SCORE_STREAMS, score_rows, score_table
 from .sources import stream_table
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -46,34 +43,14 @@ def _run(writer, checkpoint: str, trigger: dict | None, wait: bool):
     return query
 
 
-def _bucketed_upsert(spark: SparkSession, result_root: str, buckets: int,
-                     store_batch: Callable[[DataFrame, int], list[int]],
-                     recompute: Callable[[list[int]], DataFrame]):
-    """``foreachBatch`` body: store the rows, then recompute and replace touched buckets.
-
-    Before the first result exists every bucket is computed, so keys that no
-    row has touched yet (stays without events) are present from the start.
-    """
+def _maintain(table: store.MaintainedTable, name: str, rows: DataFrame, checkpoint: str,
+              trigger: dict | None, wait: bool):
+    """Stream the rows of one event table into a maintained table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store_batch(batch, batch_id)
-        if not store.result_exists(spark, result_root):
-            touched = list(range(buckets))
-        if touched:
-            store.write_buckets(recompute(touched), result_root, batch_id)
-    return handle
+        table.add_rows(name, batch, batch_id)
+        table.refresh(batch_id)
 
-
-def _single_table_store(rows_root: str) -> Callable[[DataFrame, int], list[int]]:
-    def store_batch(batch: DataFrame, batch_id: int) -> list[int]:
-        batch = batch.persist()
-        try:
-            touched = store.touched_buckets(batch)
-            if touched:
-                store.write_rows(batch, rows_root, batch_id)
-            return touched
-        finally:
-            batch.unpersist()
-    return store_batch
+    return _run(table.with_unit(rows).writeStream.foreachBatch(handle), checkpoint, trigger, wait)
 
 
 def chartevents_dedup_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
@@ -105,20 +82,13 @@ def vitals_first_day_stream(spark: SparkSession, source: str, stays: DataFrame,
                             trigger: dict | None = None, max_files_per_trigger: int | None = None,
                             wait: bool = True):
     """Keep first-day vital statistics per stay current at ``out_root`` as chart rows stream in."""
-    rows_root = f"{work_root}/rows"
-    schema = schema_of("chartevents")
+    table = store.MaintainedTable(
+        spark, {"chartevents": schema_of("chartevents")}, "subject_id",
+        lambda some_stays, tables: vitals.vitals_first_day(some_stays, tables["chartevents"]),
+        out_root, work_root, stays, buckets)
     chart = filter_items(stream_table(spark, source, "chartevents", max_files_per_trigger),
                          vitals.VITAL_ITEMS)
-    chart = chart.withColumn(store.BUCKET, store.bucket_of(F.col("subject_id"), buckets))
-
-    def recompute(touched: list[int]) -> DataFrame:
-        rows = store.read_rows(spark, rows_root, schema, touched)
-        st = stays.where(store.bucket_of(F.col("subject_id"), buckets).isin(touched))
-        out = vitals.vitals_first_day(st, rows)
-        return out.withColumn(store.BUCKET, store.bucket_of(F.col("subject_id"), buckets))
-
-    handle = _bucketed_upsert(spark, out_root, buckets, _single_table_store(rows_root), recompute)
-    return _run(chart.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
+    return _maintain(table, "chartevents", chart, checkpoint, trigger, wait)
 
 
 def urine_output_first_day_stream(spark: SparkSession, source: str, stays: DataFrame,
@@ -126,51 +96,31 @@ def urine_output_first_day_stream(spark: SparkSession, source: str, stays: DataF
                                   buckets: int = 64, trigger: dict | None = None,
                                   max_files_per_trigger: int | None = None, wait: bool = True):
     """Keep first-day urine output per stay current at ``out_root`` as output rows stream in."""
-    rows_root = f"{work_root}/rows"
-    schema = schema_of("outputevents")
+    table = store.MaintainedTable(
+        spark, {"outputevents": schema_of("outputevents")}, "subject_id",
+        lambda some_stays, tables: urine.urine_output_first_day(some_stays, tables["outputevents"]),
+        out_root, work_root, stays, buckets)
     outputs = stream_table(spark, source, "outputevents", max_files_per_trigger)
-    outputs = outputs.withColumn(store.BUCKET, store.bucket_of(F.col("subject_id"), buckets))
+    return _maintain(table, "outputevents", outputs, checkpoint, trigger, wait)
 
-    def recompute(touched: list[int]) -> DataFrame:
-        rows = store.read_rows(spark, rows_root, schema, touched)
-        st = stays.where(store.bucket_of(F.col("subject_id"), buckets).isin(touched))
-        out = urine.urine_output_first_day(st, rows)
-        return out.withColumn(store.BUCKET, store.bucket_of(F.col("subject_id"), buckets))
 
-    handle = _bucketed_upsert(spark, out_root, buckets, _single_table_store(rows_root), recompute)
-    return _run(outputs.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
+def ventilation_table(spark: SparkSession, out_root: str, work_root: str,
+                      buckets: int = 64) -> store.MaintainedTable:
+    """Ventilation episodes as a table maintained per stay; episodes may be revised or vanish."""
+    name = "ventilation_classification"
+    return store.MaintainedTable(
+        spark, {name: schema_of(name)}, "icustay_id",
+        lambda _, tables: ventilation.ventilation_durations(tables[name]),
+        out_root, work_root, buckets=buckets)
 
 
 def ventilation_durations_stream(spark: SparkSession, source: str, out_root: str, work_root: str,
                                  checkpoint: str, buckets: int = 64, trigger: dict | None = None,
                                  max_files_per_trigger: int | None = None, wait: bool = True):
-    """Keep ventilation episodes per stay current at ``out_root``; episodes may be revised."""
-    rows_root = f"{work_root}/rows"
-    schema = schema_of("ventilation_classification")
+    """Keep ventilation episodes per stay current at ``out_root``."""
     flags = stream_table(spark, source, "ventilation_classification", max_files_per_trigger)
-    flags = flags.withColumn(store.BUCKET, store.bucket_of(F.col("icustay_id"), buckets))
-
-    def recompute(touched: list[int]) -> DataFrame:
-        rows = store.read_rows(spark, rows_root, schema, touched)
-        out = ventilation.ventilation_durations(rows)
-        return out.withColumn(store.BUCKET, store.bucket_of(F.col("icustay_id"), buckets))
-
-    store_batch = _single_table_store(rows_root)
-
-    # Episodes exist only for stays with rows, so there is nothing to seed.
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store_batch(batch, batch_id)
-        if touched:
-            store.write_buckets(recompute(touched), out_root, batch_id)
-
-    return _run(flags.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
-
-
-def _envelope(df: DataFrame, name: str, stays: DataFrame, buckets: int) -> DataFrame:
-    """One stream row as (source table, patient bucket, JSON payload of its declared columns)."""
-    columns = [f.name for f in schema_of(name).fields]
-    return with_patient_bucket(df, stays, buckets).select(
-        F.lit(name).alias("source"), store.BUCKET, F.to_json(F.struct(*columns)).alias("payload"))
+    return _maintain(ventilation_table(spark, out_root, work_root, buckets), "ventilation_classification",
+                     flags, checkpoint, trigger, wait)
 
 
 def sofa_first_day_stream(spark: SparkSession, sources: dict[str, str], stays: DataFrame,
@@ -179,28 +129,24 @@ def sofa_first_day_stream(spark: SparkSession, sources: dict[str, str], stays: D
                           wait: bool = True):
     """Keep the first-day SOFA table at ``out_root`` current while all event tables stream in.
 
-    The eight event streams are unioned into one query as typed envelopes, so
-    one checkpoint orders them and each micro-batch upserts the score of every
-    patient it touched, recomputed by the batch score plan from the stores.
+    The eight event streams are unioned into one query, with one struct column
+    per table, so one checkpoint orders them and each micro-batch rescores the
+    patients it touched once.
     """
-    parts = [_envelope(stream_table(spark, sources[name], name, max_files_per_trigger), name,
-                       stays, buckets) for name in SCORE_STREAMS]
-    events = parts[0]
-    for part in parts[1:]:
-        events = events.unionByName(part)
-    table = ScoreTable(spark, stays, out_root, work_root, buckets)
+    table = score_table(spark, stays, out_root, work_root, buckets)
+    events = None
+    for name in SCORE_STREAMS:
+        rows = table.with_unit(score_rows(name, stream_table(spark, sources[name], name, max_files_per_trigger)))
+        rows = rows.select(store.UNIT, F.struct(*schema_of(name).fieldNames()).alias(name))
+        events = rows if events is None else events.unionByName(rows, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            present = batch.select("source", store.BUCKET).distinct().collect()
-            for name in sorted({r["source"] for r in present}):
-                rows = (batch.where(F.col("source") == name)
-                        .select(F.from_json("payload", schema_of(name)).alias("r"), store.BUCKET)
-                        .select("r.*", store.BUCKET))
-                store.write_rows(rows, f"{work_root}/{name}", batch_id)
-            table.refresh(sorted({r[store.BUCKET] for r in present}), batch_id)
+            for name in SCORE_STREAMS:
+                table.add_rows(name, batch.where(F.col(name).isNotNull()).select(f"{name}.*", store.UNIT), batch_id)
         finally:
             batch.unpersist()
+        table.refresh(batch_id)
 
     return _run(events.writeStream.foreachBatch(handle), checkpoint, trigger, wait)

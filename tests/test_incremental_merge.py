@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from icuspark import jobs
 from icuspark.plans import sofa
 from icuspark.sources.tables import Tables
-from icuspark.streaming.score import SCORE_STREAMS, ScoreTable, merge_new_rows
+from icuspark.streaming.score import SCORE_STREAMS, merge_new_rows, score_table
 
 from .compare import assert_same_frames
 
@@ -30,11 +30,11 @@ def test_merge_equals_full_score_and_replay_is_a_no_op(spark):
         earlier[name] = t.get(name).where(before)
         later[name] = t.get(name).where(~F.coalesce(before, F.lit(False)))
     home = tempfile.mkdtemp(prefix="merge-")
-    table = ScoreTable(spark, t.icustays, f"{home}/table", f"{home}/work", buckets=8)
+    table = score_table(spark, t.icustays, f"{home}/table", f"{home}/work", buckets=8)
 
     assert merge_new_rows(table, earlier, 0)
-    assert_same_frames(table.read(), sofa.sofa_first_day(sofa.Inputs(t.icustays, **earlier)))
+    assert_same_frames(table.read(sofa.SCORE_COLUMNS), sofa.sofa_first_day(sofa.Inputs(t.icustays, **earlier)))
 
     assert merge_new_rows(table, later, 1)
     assert not merge_new_rows(table, later, 1)
-    assert_same_frames(table.read(), jobs.sofa_scores(spark, data_dir))
+    assert_same_frames(table.read(sofa.SCORE_COLUMNS), jobs.sofa_scores(spark, data_dir))
