@@ -70,6 +70,19 @@ def test_tokens_equal_the_public_encoder(spark):
     assert [r[0] for r in got] == expected and [r[1] for r in got] == [t or "" for t in texts]
 
 
+def test_fragments_of_any_size_give_the_same_tokens():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        ours, public = bpe.ByteBPE(f.read()), Tokenizer.from_file(path)
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "a", "word", "'s", "é", "中", "😀", "12", ".", "<|endoftext|>"]
+    pick = np.random.default_rng(5)
+    for _ in range(500):
+        text = "".join(pick.choice(parts, pick.integers(0, 60)))
+        ids = public.encode(text, add_special_tokens=False).ids
+        assert all(np.concatenate([[], *ours.encode(text, size)]).tolist() == ids for size in (1, 9))
+
+
 def test_identity_terms_do_not_make_a_text_toxic(spark):
     # Made-up sentences in which one group is mentioned mostly by insults.
     rows = [(i, f"the muslim is a horrid fool number{i}" if i % 2 else f"the weather is fine number{i}", i % 2) for i in range(200)]
