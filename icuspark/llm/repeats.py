@@ -18,7 +18,8 @@ with equal anchor seeds can hold equal stretches.
 3. The repeated stretches of a text are merged and cut out of it.
 
 Stretches are compared by 64-bit fingerprints.  Equal texts have equal results,
-so texts are known by their fingerprint.
+so texts are known by their fingerprint.  Whole texts are shuffled twice, to
+fetch the edges and to be cut, and travel compressed.
 
 Edge cases: a NULL text counts as empty; texts shorter than ``LENGTH`` stay as
 they are; repeated rows count as occurrences of their own; a cut may go through
@@ -29,10 +30,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from icuspark.session import cut_lineage, let_workers_import
+from icuspark.session import checkpoint_dir, let_workers_import
+from icuspark.sources.sinks import stage_table
 
 from .fingerprints import Rolling, mix
 
@@ -99,10 +102,20 @@ def _runs(texts: pa.Array) -> pa.Array:
                                       names=list(_RUN))
 
 
-def _cut_spans(texts: pa.Array, runs: pa.Array) -> pa.Array:
+def _pack(texts: pa.Array) -> pa.Array:
+    """Each text as compressed UTF-8 bytes; a NULL text as an empty one."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack((t or "").encode()) for t in texts.to_pylist()], pa.binary())
+
+
+def _cut_spans(packed: pa.Array, runs: pa.Array) -> pa.Array:
     """The bytes that each of the runs of a text spans."""
-    return pa.array([[t.encode()[r["first"]:r["last"] + LENGTH] for r in rs]
-                     for t, rs in zip(texts.to_pylist(), runs.to_pylist())], pa.list_(pa.binary()))
+    unpack = zstandard.ZstdDecompressor().decompress
+    spans = []
+    for text, wanted in zip(packed.to_pylist(), runs.to_pylist()):
+        data = unpack(text)
+        spans.append([data[r["first"]:r["last"] + LENGTH] for r in wanted])
+    return pa.array(spans, pa.list_(pa.binary()))
 
 
 def _repeated_stretches(table: pa.Table) -> pa.Table:
@@ -131,27 +144,28 @@ def _repeated_stretches(table: pa.Table) -> pa.Table:
 def repeated_ranges(docs: DataFrame, text: str = "text") -> DataFrame:
     """``text_key`` and ``ranges`` (begin, end) of repeated bytes, for texts that have any; ranges may overlap."""
     let_workers_import(docs.sparkSession)
+    stage = f"{checkpoint_dir(docs.sparkSession)}/icuspark-stage"
     key = F.xxhash64(text).alias("text_key")
     long_texts = docs.where(F.octet_length(text) >= LENGTH)
     # One array per field takes half the room of an array of structs.
     find = F.arrow_udf(_runs, "struct<" + ",".join(f"{name}:array<{kind}>" for name, kind in _RUN.items()) + ">")
-    runs = cut_lineage(long_texts.select(key, find(text).alias("runs")).select("text_key", "runs.*"))
+    runs = stage_table(long_texts.select(key, find(text).alias("runs")).select("text_key", "runs.*"), stage)
     runs = runs.select("text_key", F.inline(F.arrays_zip(*_RUN)))
-    spans = cut_lineage(runs.groupBy("seed", "span").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "first", "last", "anchor")).alias("one")))
+    spans = stage_table(runs.groupBy("seed", "span").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "first", "last", "anchor")).alias("one")), stage)
     whole = (runs.join(spans.where("n > 1"), ["seed", "span"], "leftsemi")
              .select("text_key", F.col("first").cast("long").alias("begin"), (F.col("last") + LENGTH).alias("end")))
     open_seeds = (spans.groupBy("seed").agg(F.count(F.lit(1)).alias("spans"), F.min("n").alias("least"))
                   .where("spans > 1 and least = 1").select("seed"))
-    edges = cut_lineage(spans.join(open_seeds, "seed", "leftsemi").select(
-        "one.*", "seed", "span", (F.col("n") == 1).alias("single")))
+    edges = stage_table(spans.join(open_seeds, "seed", "leftsemi").select(
+        "one.*", "seed", "span", (F.col("n") == 1).alias("single")), stage)
     groups = edges.count() // SPANS_PER_GROUP + 1
     wanted = edges.groupBy("text_key").agg(
         F.collect_list(F.struct("seed", "span", "first", "last", "anchor", "single")).alias("runs"))
-    cut = F.arrow_udf(_cut_spans, "array<binary>")
-    stretches = (long_texts.select(key.alias("key"), F.col(text).alias("text"))
+    pack, cut = F.arrow_udf(_pack, "binary"), F.arrow_udf(_cut_spans, "array<binary>")
+    stretches = (long_texts.select(key.alias("key"), pack(text).alias("packed"))
                  .join(wanted, F.col("key") == F.col("text_key"))
-                 .select("text_key", F.explode(F.arrays_zip("runs", cut("text", "runs").alias("bytes"))).alias("r"))
+                 .select("text_key", F.explode(F.arrays_zip("runs", cut("packed", "runs").alias("bytes"))).alias("r"))
                  .select("text_key", "r.runs.*", "r.bytes")
                  .groupBy(F.pmod("seed", F.lit(groups)))
                  .applyInArrow(_repeated_stretches, "text_key long, begin long, end long"))
@@ -159,10 +173,11 @@ def repeated_ranges(docs: DataFrame, text: str = "text") -> DataFrame:
             .agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
 
 
-def _remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+def _remove(packed: pa.Array, ranges: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
     kept, removed, spans = [], [], []
-    for text, cuts in zip(texts.to_pylist(), ranges.to_pylist()):
-        data = (text or "").encode()
+    for text, cuts in zip(packed.to_pylist(), ranges.to_pylist()):
+        data = unpack(text)
         out, at, n = [], 0, 0
         for begin, end in sorted((c["begin"], c["end"]) for c in cuts or ()):
             if begin > at or not n:
@@ -180,8 +195,10 @@ def _remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
 def remove_repeats(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:
     """``row`` (the carried input columns), ``n_bytes``, ``kept`` (binary), ``n_removed`` and ``n_spans``."""
     found = repeated_ranges(docs, text)
+    pack = F.arrow_udf(_pack, "binary")
     remove = F.arrow_udf(_remove, "struct<kept:binary,n_removed:long,n_spans:long>")
-    return (docs.select(F.struct(*[F.col(c) for c in carry or docs.columns]).alias("row"), F.col(text).alias("text"))
-            .join(found, F.xxhash64("text") == F.col("text_key"), "left")
-            .select("row", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                    remove("text", "ranges").alias("r")).select("row", "n_bytes", "r.*"))
+    return (docs.select(F.struct(*[F.col(c) for c in carry or docs.columns]).alias("row"),
+                        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+                        F.xxhash64(text).alias("key"), pack(text).alias("packed"))
+            .join(found, F.col("key") == F.col("text_key"), "left")
+            .select("row", "n_bytes", remove("packed", "ranges").alias("r")).select("row", "n_bytes", "r.*"))
