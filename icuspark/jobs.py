@@ -56,6 +56,12 @@ def vitals_first_day_original(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.vitals_first_day_original(t.icustays, t.chartevents)
 
 
+def vitals_per_icu_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min/max/mean of eight vital signs for every 24-hour day of each stay."""
+    t = Tables(spark, data_dir)
+    return vitals.vitals_per_icu_day(t.icustays, t.chartevents)
+
+
 def vital_observations_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return vitals.vital_observations(t.icustays, t.chartevents)
@@ -170,6 +176,15 @@ def pao2fio2_by_ventilation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sofa.pao2fio2_by_ventilation(arterial, episodes)
 
 
+def feature_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the seven feature models as views named like their jobs; counts the NULLs of every column."""
+    features = [vitals_first_day, labs_first_day, urine_output_first_day, gcs_first_day,
+                blood_gas_first_day_arterial, ventilation_durations, echo_data]
+    return reduce(DataFrame.unionByName, [
+        quality.column_completeness(materialize_view(model(spark, data_dir), model.__name__), model.__name__)
+        for model in features])
+
+
 # Score --------------------------------------------------------------------------------
 
 def sofa_components(spark: SparkSession, data_dir: str) -> DataFrame:

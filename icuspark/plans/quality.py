@@ -185,3 +185,18 @@ def lookup_join_items(chart_dedup: DataFrame, items: DataFrame) -> DataFrame:
     return chart_dedup.select("row_id", "icustay_id", "itemid", "charttime", "valuenum").join(
         d, "itemid", "left").select("row_id", "icustay_id", "itemid", "charttime", "valuenum",
                                     "label", "category", "unitname")
+
+
+def column_completeness(view: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``view``: its position, name, the view's rows and those where it is NULL.
+
+    All columns are counted in one aggregate, whose single row is then turned
+    into rows; a view without rows lists its columns with zeros.
+    """
+    counts = view.toDF(*[f"c{i}" for i in range(len(view.columns))]).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count(f"c{i}").alias(f"n{i}") for i in range(len(view.columns))])
+    columns = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c.lower()).alias("column_name"),
+                                 (F.col("n_rows") - F.col(f"n{i}")).alias("n_null"))
+                        for i, c in enumerate(view.columns)])
+    return (counts.select("n_rows", F.explode(columns).alias("c"))
+            .select(F.lit(name).alias("view_name"), "c.position", "c.column_name", "n_rows", "c.n_null"))

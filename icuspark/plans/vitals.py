@@ -1,4 +1,4 @@
-"""First-day vital signs: min, max and mean of eight measures per ICU stay."""
+"""Vital signs: min, max and mean of eight measures per ICU stay, for its first day or for every day."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import catalog as C
-from ..functions.scalar import hours_between
+from ..functions.scalar import hours_between, icu_day
 from ..operators import drop_repeats, exclude_errors, filter_items, in_bounds, pivot_stats, window_join
 
 KEYS = ["subject_id", "hadm_id", "icustay_id"]
@@ -80,3 +80,20 @@ def vitals_first_day_original(stays: DataFrame, chart: DataFrame) -> DataFrame:
     counted = rows.select("row_id", *KEYS, concept.alias("concept"), value.alias("value"))
     out = pivot_stats(counted, KEYS, "concept", "value", C.VITAL_CONCEPTS)
     return out.select(*KEYS, *[c for c in out.columns if c not in KEYS])
+
+
+def vitals_per_icu_day(stays: DataFrame, chart: DataFrame) -> DataFrame:
+    """Min, max and mean of each vital sign for every 24-hour day of a stay.
+
+    Day 0 is ``[intime, intime + 24h]``, each later day excludes its start and
+    includes its end, so an observation counts on exactly one day.  Keys come
+    from the stay, days without a valid observation have no row.
+    """
+    rows = drop_repeats(vital_rows(chart).where(F.col("valuenum").isNotNull()))
+    concept, value = _concept_and_value(F.col("itemid"), F.col("valuenum"))
+    rows = rows.select(F.col("icustay_id").alias("charted_stay"), "charttime",
+                       concept.alias("concept"), value.alias("value")).where(F.col("concept").isNotNull())
+    joined = rows.join(stays.select(*KEYS, "intime"),
+                       (F.col("charted_stay") == F.col("icustay_id")) & (F.col("charttime") >= F.col("intime")))
+    daily = joined.select(*KEYS, icu_day(F.col("intime"), F.col("charttime")).alias("day"), "concept", "value")
+    return pivot_stats(daily, [*KEYS, "day"], "concept", "value", C.VITAL_CONCEPTS)
