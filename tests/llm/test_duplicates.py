@@ -98,3 +98,18 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert got[40] == (None, 0) and got[41] == ("", 0) and got[42] == ("text without a site stays here\n", 1)
     few = docs.where("doc_id < 7")
     assert line_spread.boilerplate_lines(few).count() == 0
+
+
+def test_short_pages_lose_a_long_notice_and_edited_copies_stay(spark):
+    """Made-up pages: a notice longer than each page's own text, and an article with one word changed per copy."""
+    notice = " ".join(f"notice{i}" for i in range(40))
+    rows = [(i, f"page {i} says this\n{notice}", f"site{i}") for i in range(9)]
+    rows.append((10, rows[0][1], "site3"))
+    shared, edited = " ".join(f"shared{i}" for i in range(80)), [f"word{i}" for i in range(60)]
+    for i in range(9):
+        rows.append((20 + i, shared + "\n" + " ".join(edited[:5 * i] + [f"changed{i}"] + edited[5 * i + 1:]), f"site{i}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = line_spread.remove_boilerplate(docs, line_spread.boilerplate_lines(docs)).collect()
+    got = {r["row"]["doc_id"]: r["text"] for r in cleaned}
+    assert all(got[i] == f"page {i} says this" for i in range(9)) and got[10] == "page 0 says this"
+    assert all(got[i] == text for i, text, _ in rows if i >= 20)
