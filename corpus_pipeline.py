@@ -32,10 +32,17 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps of each group of near-duplicates the document with the smallest id."""
-    groups = ngram_join.ngram_components(docs)
-    kept = groups.where(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "leftsemi")
+    """Keeps one row of each group of near-duplicates: the one with the smallest id, the first stored of equal ids.
+
+    Rows are told apart by their place in the Parquet files that ``docs`` is read
+    from, so rows without an id and repeated rows are grouped like all others.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                     F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select("*", place.alias("place"))
+    groups = ngram_join.ngram_components(placed, doc_id="place")
+    kept = groups.where(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("kept"))
+    return placed.join(kept, F.col("place") == F.col("kept"), "leftsemi").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
