@@ -46,3 +46,25 @@ def merge_new_rows(table: store.MaintainedTable, tables: dict[str, DataFrame], b
         table.add_rows(name, table.with_unit(score_rows(name, rows)), batch_id)
     table.refresh(batch_id)
     return True
+
+
+def merge_unseen_rows(table: store.MaintainedTable, tables: dict[str, DataFrame]) -> int:
+    """Merge those rows of the given event tables that no earlier batch held; returns the number of batches merged.
+
+    The rows merged so far are known from the row stores.  A batch that was
+    interrupted is completed first.  Equal rows must be given together, as only
+    those beyond the stored number of them count as new.
+    """
+    merged = 0
+    while True:
+        batch_id = store.last_published(table.spark, table.out_root) + 1
+        begun = any(store.published(table.spark, f"{table.work_root}/{name}", batch_id) for name in tables)
+        new = {name: table.unseen(name, table.with_unit(score_rows(name, rows))) for name, rows in tables.items()}
+        if batch_id > 0 and not begun and all(rows.isEmpty() for rows in new.values()):
+            return merged
+        for name, rows in sorted(new.items()):
+            table.add_rows(name, rows, batch_id)
+        table.refresh(batch_id)
+        merged += 1
+        if not begun:
+            return merged

@@ -46,6 +46,12 @@ def published(spark: SparkSession, root: str, batch_id: int | str = "*") -> bool
     return len(fs.globStatus(pattern) or []) > 0
 
 
+def last_published(spark: SparkSession, root: str) -> int:
+    """Largest id of a complete batch folder, or -1."""
+    fs, pattern = _fs(spark, f"{root}/{BATCH}=*")
+    return max((int(f.getPath().getName().split("=")[1]) for f in fs.globStatus(pattern) or []), default=-1)
+
+
 def publish(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write a batch's folder under ``root``, once."""
     spark = df.sparkSession
@@ -108,6 +114,11 @@ class MaintainedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(root)
 
+    def unseen(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of a table's rows, with their ``unit``, that no batch has stored; of equal rows, the surplus."""
+        columns = [*self.schemas[name].fieldNames(), UNIT]
+        return rows.select(*columns).exceptAll(self._stored(name).select(*columns))
+
     def refresh(self, batch_id: int) -> None:
         """Write a new version of every unit the batch touched; the first version holds all units."""
         if published(self.spark, self.out_root, batch_id):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from icuspark import jobs
 from icuspark.plans import sofa
 from icuspark.sources.tables import Tables
-from icuspark.streaming.score import SCORE_STREAMS, merge_new_rows, score_table
+from icuspark.streaming.score import SCORE_STREAMS, merge_new_rows, merge_unseen_rows, score_table
 
 from .compare import assert_same_frames
 
@@ -38,3 +38,19 @@ def test_merge_equals_full_score_and_replay_is_a_no_op(spark):
     assert merge_new_rows(table, later, 1)
     assert not merge_new_rows(table, later, 1)
     assert_same_frames(table.read(sofa.SCORE_COLUMNS), jobs.sofa_scores(spark, data_dir))
+
+
+def test_rows_added_to_the_tables_are_merged_and_known_rows_are_not(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = Tables(spark, data_dir)
+    full = {name: t.get(name) for name in SCORE_STREAMS}
+    first = full | {"labevents": t.labevents.where("row_id % 2 = 0"), "outputevents": t.outputevents.limit(0)}
+    home = tempfile.mkdtemp(prefix="merge-")
+    table = score_table(spark, t.icustays, f"{home}/table", f"{home}/work", buckets=2)
+    assert merge_unseen_rows(table, first) == 1
+    # As if the next batch had been interrupted after its first table.
+    labs = table.unseen("labevents", table.with_unit(t.labevents.where("row_id % 4 = 1")))
+    table.add_rows("labevents", labs, 1)
+    assert merge_unseen_rows(table, full) == 2
+    assert merge_unseen_rows(table, full) == 0
+    assert_same_frames(table.read(sofa.SCORE_COLUMNS), jobs.sofa_scores(spark, data_dir))
