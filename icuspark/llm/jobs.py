@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from icuspark.session import cut_lineage
 
-from . import (bpe, chat, host_rules, labelled, line_spread, mixing, nearest, ngram_join, quality_model, repeats,
-               toxicity)
+from . import (bpe, chat, host_rules, labelled, lexical_search, line_spread, mixing, nearest, ngram_join, quality_model,
+               repeats, toxicity)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -115,3 +115,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the passages that occur elsewhere too."""
     cut = repeats.remove_repeats(_table(spark, data_dir, "documents"), carry=["doc_id"])
     return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    index = lexical_search.build_index(_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, _table(spark, data_dir, "benchmark"))
