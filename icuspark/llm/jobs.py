@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from icuspark.session import cut_lineage
 
-from . import (bpe, chat, host_rules, labelled, lexical_search, line_spread, mixing, nearest, ngram_join, quality_model,
-               repeats, toxicity)
+from . import (bpe, chat, host_rules, labelled, lexical_search, line_spread, main_text, mixing, nearest, ngram_join,
+               quality_model, repeats, toxicity)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -121,3 +121,10 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that best match the words of each benchmark item."""
     index = lexical_search.build_index(_table(spark, data_dir, "documents"))
     return lexical_search.search(index, _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extract = main_text.extractor(spark)
+    return (_table(spark, data_dir, "pages").select("page_id", "url", extract("html").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

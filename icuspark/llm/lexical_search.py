@@ -1,9 +1,10 @@
 """Ranked lexical search: hashed sketches bound every score, exact scoring stops at a threshold.
 
-Each document has a sketch, a row of counters.  Every term falls on the counter
-that its hash names, and a counter keeps the largest count among its terms.  A
-term's counter is therefore never below the term's own count, and a query that
-looks up all its terms gets an upper bound of the document's score.  Sketches
+Each document has a sketch, a row of counters.  Every term falls on the two
+counters that its hash names, and a counter keeps the largest count among its
+terms.  The lower of a term's counters is therefore never below the term's own
+count, and a query that looks up all its terms gets an upper bound of the
+document's score.  Sketches
 grow with the number of distinct terms, so texts of any length share few
 counters.
 
@@ -45,7 +46,7 @@ from pyspark.sql import functions as F
 from icuspark.session import checkpoint_dir, let_workers_import
 from icuspark.sources.sinks import stage_table
 
-COUNTERS_PER_TERM = 16
+COUNTERS_PER_TERM = 32
 FULL = 255  # a counter that holds this or more
 BATCH_TERMS = 100_000  # terms of the queries that travel to the tasks together
 BLOCK = 1 << 22  # looked-up counters held at a time
@@ -57,14 +58,21 @@ def terms(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_TERM_BYTES).split()
 
 
+def _places(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two counters of each hash in a sketch whose width is a power of two."""
+    last = np.uint64(width - 1)
+    return hashes & last, (hashes * np.uint64(0x9E3779B1) >> np.uint64(20)) & last
+
+
 def _describe(texts: pa.Array) -> pa.Array:
     rows = []
     for text in texts:
         found = Counter(terms(text.as_py()))
         counts = np.fromiter(found.values(), np.uint32, len(found))
-        places = np.fromiter(map(crc32, found), np.uint32, len(found))
+        hashes = np.fromiter(map(crc32, found), np.uint64, len(found))
         sketch = np.zeros(1 << (COUNTERS_PER_TERM * len(found)).bit_length(), np.uint8)
-        np.maximum.at(sketch, places & np.uint32(len(sketch) - 1), np.minimum(counts, FULL).astype(np.uint8))
+        for places in _places(hashes, len(sketch)):
+            np.maximum.at(sketch, places, np.minimum(counts, FULL).astype(np.uint8))
         rows.append((int(counts.sum()), b" ".join(found), counts.tobytes(), sketch.tobytes()))
     columns = zip(*rows) if rows else [()] * 4
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] + [pa.binary()] * 3)],
@@ -131,14 +139,15 @@ def _document_counts(index: DataFrame, names: list[bytes]) -> np.ndarray:
 
 
 def _ranker(queries: Queries, weights: list[int], n_docs: int, n_terms: int, k: int) -> Callable:
-    places = np.array([crc32(t) for t in queries.terms], np.uint32)
+    hashes = np.array([crc32(t) for t in queries.terms], np.uint64)
     weight = np.array(weights, np.float64)[:, None]
     own_terms = [[(queries.terms[i], weights[i]) for i in own] for own in queries.members]
 
     def bounds(sketches: list[bytes], m: np.ndarray) -> Iterator[np.ndarray]:
         """For each query the upper bounds of all documents, whose sketches are equally long."""
         counters = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
-        tf = counters.T[places & np.uint32(counters.shape[1] - 1)].astype(np.float64)
+        one, other = _places(hashes, counters.shape[1])
+        tf = np.minimum(counters.T[one], counters.T[other]).astype(np.float64)
         # The factor stands above all rounding of the sums.
         most = np.where(tf == FULL, 1e6, 1e9 * tf / (1000 * tf + 20 * m)) * weight * (1 + 1e-9)
         for own in queries.members:
@@ -153,7 +162,7 @@ def _ranker(queries: Queries, weights: list[int], n_docs: int, n_terms: int, k:
             widths = pa.compute.binary_length(sketches).to_numpy()
             for width in np.unique(widths):
                 alike = np.flatnonzero(widths == width)
-                step = max(1, BLOCK // max(width, len(places)))
+                step = max(1, BLOCK // max(width, len(hashes)))
                 for block in np.split(alike, range(step, len(alike), step)):
                     tf_of = {}
 
