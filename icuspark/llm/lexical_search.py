@@ -40,16 +40,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuspark.session import checkpoint_dir, let_workers_import
 from icuspark.sources.sinks import stage_table
 
-COUNTERS_PER_TERM = 32
+COUNTERS_PER_TERM = 16
 FULL = 255  # a counter that holds this or more
 BATCH_TERMS = 100_000  # terms of the queries that travel to the tasks together
-BLOCK = 1 << 22  # looked-up counters held at a time
+BLOCK = 1 << 20  # looked-up counters held at a time
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -58,6 +59,10 @@ def terms(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_TERM_BYTES).split()
 
 
+def _width(n_distinct: int) -> int:
+    return 1 << (COUNTERS_PER_TERM * n_distinct).bit_length()
+
+
 def _places(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The two counters of each hash in a sketch whose width is a power of two."""
     last = np.uint64(width - 1)
@@ -65,15 +70,15 @@ def _places(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(texts: pa.Array) -> pa.Array:
-    rows = []
+    rows, pack = [], zstandard.ZstdCompressor(level=1).compress
     for text in texts:
         found = Counter(terms(text.as_py()))
         counts = np.fromiter(found.values(), np.uint32, len(found))
         hashes = np.fromiter(map(crc32, found), np.uint64, len(found))
-        sketch = np.zeros(1 << (COUNTERS_PER_TERM * len(found)).bit_length(), np.uint8)
+        sketch = np.zeros(_width(len(found)), np.uint8)
         for places in _places(hashes, len(sketch)):
             np.maximum.at(sketch, places, np.minimum(counts, FULL).astype(np.uint8))
-        rows.append((int(counts.sum()), b" ".join(found), counts.tobytes(), sketch.tobytes()))
+        rows.append((int(counts.sum()), pack(b" ".join(found)), counts.tobytes(), pack(sketch.tobytes())))
     columns = zip(*rows) if rows else [()] * 4
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] + [pa.binary()] * 3)],
                                       names=["n_terms", "terms", "counts", "sketch"])
@@ -124,10 +129,10 @@ def _document_counts(index: DataFrame, names: list[bytes]) -> np.ndarray:
     place = {name: i for i, name in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(place), np.int64)
+        total, unpack = np.zeros(len(place), np.int64), zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for held in batch.column(0):
-                total[[place[t] for t in place.keys() & held.as_py().split()]] += 1
+                total[[place[t] for t in place.keys() & unpack(held.as_py()).split()]] += 1
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "n"])
 
@@ -155,11 +160,12 @@ def _ranker(queries: Queries, weights: list[int], n_docs: int, n_terms: int, k:
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[list[tuple]] = [[] for _ in queries.ids]
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             ids, size, held, counts, sketches = (batch.column(i) for i in range(5))
             ids = ids.to_pylist()
             m = 50 + 50 * size.to_numpy() * n_docs // n_terms
-            widths = pa.compute.binary_length(sketches).to_numpy()
+            widths = np.array([_width(n // 4) for n in pa.compute.binary_length(counts).to_pylist()])
             for width in np.unique(widths):
                 alike = np.flatnonzero(widths == width)
                 step = max(1, BLOCK // max(width, len(hashes)))
@@ -168,11 +174,11 @@ def _ranker(queries: Queries, weights: list[int], n_docs: int, n_terms: int, k:
 
                     def score(at: int, own: list[tuple[bytes, int]]) -> int:
                         if at not in tf_of:
-                            tf_of[at] = dict(zip(held[at].as_py().split(), np.frombuffer(counts[at].as_py(), np.uint32).tolist()))
+                            tf_of[at] = dict(zip(unpack(held[at].as_py()).split(), np.frombuffer(counts[at].as_py(), np.uint32).tolist()))
                         tf, extra = tf_of[at], 20 * int(m[at])
                         return sum(w * (10**9 * tf[t] // (1000 * tf[t] + extra)) for t, w in own if t in tf)
 
-                    for top, own, bound in zip(best, own_terms, bounds([sketches[i].as_py() for i in block], m[block])):
+                    for top, own, bound in zip(best, own_terms, bounds([unpack(sketches[i].as_py()) for i in block], m[block])):
                         least = top[0][0] if len(top) == k else 1
                         near = np.flatnonzero(bound >= least)
                         for i in near[np.argsort(-bound[near])]:
