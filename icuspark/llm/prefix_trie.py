@@ -122,12 +122,13 @@ def _leave(pending: DataFrame, edges: DataFrame, paths: DataFrame, steps: int) -
                     F.expr(ROOT).alias("node"), F.lit(0).cast("long").alias("known"))
     at = pending.select("conv_id", "length", F.lit(0).cast("long").alias("low"), F.col("length").alias("high"), root.alias("edge"))
     for _ in range(steps):
-        at = (at.withColumn("probe", F.when(F.col("low") < F.col("high"), _fattest("low", "high")))
-              .transform(_at(paths, "conv_id", "probe", "asked"))
-              .join(handles, F.col("asked") == F.col("handle"), "left")
-              .select("conv_id", "length", F.coalesce("hit.bottom", "low").alias("low"),
-                      F.when(F.col("hit").isNull(), F.coalesce(F.col("probe") - 1, "high")).otherwise(F.col("high")).alias("high"),
-                      F.coalesce("hit", "edge").alias("edge")))
+        # Written step by step: equal small plans are compiled once, and the driver holds no long ones.
+        at = _stored(at.withColumn("probe", F.when(F.col("low") < F.col("high"), _fattest("low", "high")))
+                     .transform(_at(paths, "conv_id", "probe", "asked"))
+                     .join(handles, F.col("asked") == F.col("handle"), "left")
+                     .select("conv_id", "length", F.coalesce("hit.bottom", "low").alias("low"),
+                             F.when(F.col("hit").isNull(), F.coalesce(F.col("probe") - 1, "high")).otherwise(F.col("high")).alias("high"),
+                             F.coalesce("hit", "edge").alias("edge")))
     # The edge found is left on the way, or passed; then the edge of the next turn is left.
     at = at.select("conv_id", "length", "edge.*", (F.col("edge.bottom") + 1).alias("beyond"))
     at = at.transform(_at(paths, "conv_id", "bottom", "reached")).transform(_at(paths, "conv_id", "beyond", "next"))
@@ -137,14 +138,15 @@ def _leave(pending: DataFrame, edges: DataFrame, paths: DataFrame, steps: int) -
           .withColumn("known", F.when(passed, F.col("bottom")).otherwise(F.col("known")))
           .select("conv_id", "length", F.coalesce("below", F.struct("owner", "bottom", "known")).alias("edge"))
           .select("conv_id", "length", "edge.*"))
+    at = _stored(at)
     # On the edge that is left, both paths are compared turn by turn.
     mine = paths.select(F.col("conv_id").alias("_c"), F.col("depth").alias("_d"), F.col("prefix").alias("mine"))
     theirs = paths.select(F.col("conv_id").alias("_o"), F.col("prefix").alias("theirs"))
     agreed = (at.join(mine, (F.col("conv_id") == F.col("_c")) & (F.col("_d") > F.col("known")) & (F.col("_d") <= F.col("bottom")))
               .join(theirs, (F.col("owner") == F.col("_o")) & (F.col("mine") == F.col("theirs")))
               .groupBy(F.col("conv_id").alias("_c")).agg(F.max("_d").alias("agreed")))
-    return at.join(agreed, F.col("conv_id") == F.col("_c"), "left").select(
-        "conv_id", "length", "owner", F.coalesce("agreed", "known").alias("exit"))
+    return _stored(at.join(agreed, F.col("conv_id") == F.col("_c"), "left").select(
+        "conv_id", "length", "owner", F.coalesce("agreed", "known").alias("exit")))
 
 
 def _split(edges: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -160,26 +162,24 @@ def _insert_all(texts: DataFrame, paths: DataFrame) -> DataFrame:
     """The edges of the trie of all ``texts`` (``conv_id``, ``length``), which differ from each other."""
     spark = texts.sparkSession
     steps = int(texts.agg(F.max("length")).first()[0] or 0).bit_length()
-    prefixes = ", ".join(f"{name} struct<depth:long,a:long,b:long>" for name in ("above", "first", "handle", "node"))
-    filed = spark.createDataFrame([], f"owner long, top long, bottom long, {prefixes}")
-    edges = filed.select("owner", "top", "bottom")
-    pending = texts.where("length > 0")
+    # The first batch finds an empty trie, so all leave at the root.
+    left = texts.where("length > 0").select("conv_id", "length", F.lit(None).cast("long").alias("owner"), F.lit(0).cast("long").alias("exit"))
+    edges = spark.createDataFrame([], "owner long, top long, bottom long")
     while True:
-        left = _leave(pending, filed, paths, steps).withColumn("after", F.col("exit") + 1)
-        left = _stored(left.transform(_at(paths, "conv_id", "after", "next")))
+        left = _stored(left.withColumn("after", F.col("exit") + 1).transform(_at(paths, "conv_id", "after", "next")))
         chosen = left.where("next is not null").groupBy("next").agg(
             F.min_by(F.struct("conv_id", "exit", "length"), F.struct(F.xxhash64("conv_id"), "conv_id")).alias("new"))
         chosen = _stored(chosen.select(F.col("new.conv_id").alias("owner"), F.col("new.exit").alias("top"),
-                                           F.col("new.length").alias("bottom")))
+                                       F.col("new.length").alias("bottom")))
         cuts = left.where("owner is not null and exit > 0").select("owner", F.col("exit").alias("bottom")).distinct()
-        edges = _split(edges, cuts).unionByName(chosen)
-        filed = _stored(_with_handles(edges, paths))
+        filed = _stored(_with_handles(_stored(_split(edges, cuts).unionByName(chosen)), paths))
         edges = filed.select("owner", "top", "bottom")
         done = chosen.select(F.col("owner").alias("inserted"))
-        pending = (left.where("next is not null").join(done, F.col("conv_id") == F.col("inserted"), "leftanti")
-                   .select("conv_id", "length"))
+        pending = _stored(left.where("next is not null").join(done, F.col("conv_id") == F.col("inserted"), "leftanti")
+                          .select("conv_id", "length"))
         if pending.isEmpty():
             return filed
+        left = _leave(pending, filed, paths, steps)
 
 
 def _add_up_subtrees(nodes: DataFrame, sums: list[str]) -> DataFrame:
@@ -267,7 +267,7 @@ def expand(edges: DataFrame, texts: DataFrame, paths: DataFrame, digests: DataFr
                                  F.lit(0).cast("long").alias("edge_words"))
     children = edges.groupBy(F.col("above").alias("_p")).agg(F.count(F.lit(1)).alias("n_children"))
     ended = texts.select(F.col("prefix").alias("_e"), "conv_id", "n_convs", (F.col("n_convs") * F.col("words")).alias("end_words"))
-    nodes = (inner.unionByName(root).join(children, F.col("node") == F.col("_p"), "left").join(ended, F.col("node") == F.col("_e"), "left")
+    nodes = (_stored(inner).unionByName(root).join(children, F.col("node") == F.col("_p"), "left").join(ended, F.col("node") == F.col("_e"), "left")
              .select("node", "above", "owner", "top", "bottom", F.col("edge_words").alias("own_words"), "edge_words", "conv_id",
                      F.coalesce("n_children", F.lit(0)).alias("n_children"), F.coalesce("n_convs", F.lit(0)).alias("n_convs"),
                      F.coalesce("end_words", F.lit(0)).alias("end_words"), F.col("n_children").isNull().cast("long").alias("n_leaves")))
