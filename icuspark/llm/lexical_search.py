@@ -69,27 +69,34 @@ def _places(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes & last, (hashes * np.uint64(0x9E3779B1) >> np.uint64(20)) & last
 
 
-def _describe(texts: pa.Array) -> pa.Array:
-    rows, pack = [], zstandard.ZstdCompressor(level=1).compress
-    for text in texts:
-        found = Counter(terms(text.as_py()))
-        counts = np.fromiter(found.values(), np.uint32, len(found))
-        hashes = np.fromiter(map(crc32, found), np.uint64, len(found))
-        sketch = np.zeros(_width(len(found)), np.uint8)
-        for places in _places(hashes, len(sketch)):
-            np.maximum.at(sketch, places, np.minimum(counts, FULL).astype(np.uint8))
-        rows.append((int(counts.sum()), pack(b" ".join(found)), counts.tobytes(), pack(sketch.tobytes())))
-    columns = zip(*rows) if rows else [()] * 4
-    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] + [pa.binary()] * 3)],
-                                      names=["n_terms", "terms", "counts", "sketch"])
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index rows of documents (id, UTF-8 text), handed on some hundred at a time."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            ids, texts = batch.slice(start, 500).columns
+            rows = []
+            for doc_id, text in zip(ids, texts):
+                found = Counter(terms(text.as_py()))
+                if not found:
+                    continue
+                counts = np.fromiter(found.values(), np.uint32, len(found))
+                hashes = np.fromiter(map(crc32, found), np.uint64, len(found))
+                sketch = np.zeros(_width(len(found)), np.uint8)
+                for places in _places(hashes, len(sketch)):
+                    np.maximum.at(sketch, places, np.minimum(counts, FULL).astype(np.uint8))
+                rows.append((doc_id.as_py(), int(counts.sum()), pack(b" ".join(found)), counts.tobytes(), pack(sketch.tobytes())))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 3)],
+                                                 names=["doc_id", "n_terms", "terms", "counts", "sketch"])
 
 
 def build_index(docs: DataFrame) -> DataFrame:
     """The stored index of ``docs`` (integer ``doc_id``, ``text``): one row per document that has terms."""
     let_workers_import(docs.sparkSession)
-    describe = F.arrow_udf(_describe, "struct<n_terms:long,terms:binary,counts:binary,sketch:binary>")
-    rows = docs.select("doc_id", describe(F.col("text").cast("binary")).alias("d")).select("doc_id", "d.*")
-    return stage_table(rows.where("n_terms > 0"), f"{checkpoint_dir(docs.sparkSession)}/icuspark-stage")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+        _describe, "doc_id long, n_terms long, terms binary, counts binary, sketch binary")
+    return stage_table(rows, f"{checkpoint_dir(docs.sparkSession)}/icuspark-stage")
 
 
 @dataclass
