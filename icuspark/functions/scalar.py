@@ -16,6 +16,10 @@ def _seconds(start: Column, end: Column) -> Column:
     return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second").cast("decimal(20,6)")
 
 
+def seconds_since_epoch(time: Column) -> Column:
+    return _seconds(F.lit("1970-01-01 00:00:00"), time)
+
+
 def icu_day(intime: Column, time: Column) -> Column:
     """Number of the 24-hour day after ``intime`` (from 0) that ``time`` lies in; a day includes its end."""
     return F.greatest(F.ceil(_seconds(intime, time) / 86400) - 1, F.lit(0)).cast("int")

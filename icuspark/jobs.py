@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import ingest, models, refresh
-from .plans import (blood_gas, echo, gcs, labs, quality, reporting, risk, sofa, urine, vasopressors,
+from .plans import (blood_gas, daily_score, echo, gcs, labs, quality, reporting, risk, sofa, urine, vasopressors,
                     ventilation, vitals, weight)
 from .session import checkpoint_dir, cut_lineage, output_dir
 from .sources.schemas import RAW_TABLES
@@ -212,6 +212,19 @@ def sofa_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return sofa.sofa_variant_diff(sofa.sofa_first_day(inp), sofa.sofa_first_day(inp, "original"))
 
 
+def sofa_per_icu_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every 24-hour day of each stay: the course of organ failure."""
+    t = Tables(spark, data_dir)
+    return daily_score.sofa_per_icu_day(sofa_inputs(t), t.get("blood_gas_later_days"))
+
+
+def deterioration_risk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The risk after each day that the next has a higher score; saves a model for new days."""
+    days = daily_score.risk_days(stage_table(sofa_per_icu_day(spark, data_dir), f"{checkpoint_dir(spark)}/icuspark-stage"))
+    return daily_score.deterioration_risk(stage_table(days, f"{checkpoint_dir(spark)}/icuspark-stage"),
+                                          patient_folds(spark, data_dir, k), k, f"{output_dir(spark)}/models/deterioration")
+
+
 def sofa_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.sofa_score_distribution(sofa_scores(spark, data_dir))
 

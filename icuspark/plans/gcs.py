@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import catalog as C
+from ..functions.scalar import icu_day
 from ..operators import (collapse_simultaneous, exclude_errors, filter_items, previous_within,
                          top1_per_group, window_join)
 
@@ -33,10 +34,15 @@ def gcs_observations(stays: DataFrame, chart: DataFrame) -> DataFrame:
     Components are the maximum at each time; the previous observation is the
     single preceding time of the stay if it is less than 6 hours older.
     """
-    rows = exclude_errors(filter_items(chart, GCS_ITEMS)).select(
-        "icustay_id", "itemid", "charttime", "value", "valuenum")
-    rows = window_join(rows, stays.select("icustay_id", "intime"), ["icustay_id"],
-                       "charttime", "intime", 0, 24)
+    return _observations(window_join(_gcs_rows(chart), stays.select("icustay_id", "intime"), ["icustay_id"],
+                                     "charttime", "intime", 0, 24))
+
+
+def _gcs_rows(chart: DataFrame) -> DataFrame:
+    return exclude_errors(filter_items(chart, GCS_ITEMS)).select("icustay_id", "itemid", "charttime", "value", "valuenum")
+
+
+def _observations(rows: DataFrame) -> DataFrame:
     per_time = collapse_simultaneous(rows, ["icustay_id", "charttime"], _component_values())
     per_time = per_time.select(
         "icustay_id", "charttime", *[F.col(c).cast("int").alias(c) for c in COMPONENTS])
@@ -58,6 +64,14 @@ def gcs_observations(stays: DataFrame, chart: DataFrame) -> DataFrame:
                             gcs.cast("int").alias("gcs"))
 
 
+def gcs_per_icu_day(stays: DataFrame, chart: DataFrame) -> DataFrame:
+    """Lowest GCS of every day of a stay; an observation also carries over from the day before."""
+    st = stays.select(F.col("icustay_id").alias("_stay"), "intime")
+    since_start = (F.col("icustay_id") == F.col("_stay")) & (F.col("charttime") >= F.col("intime"))
+    obs = _observations(_gcs_rows(chart).join(st, since_start)).join(st, F.col("icustay_id") == F.col("_stay"))
+    return obs.groupBy("icustay_id", icu_day(F.col("intime"), F.col("charttime")).alias("day")).agg(F.min("gcs").alias("mingcs"))
+
+
 def gcs_first_day(stays: DataFrame, chart: DataFrame) -> DataFrame:
     """Lowest GCS per stay (earliest on ties) with its components, for every stay."""
     obs = gcs_observations(stays, chart).select(

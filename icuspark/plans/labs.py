@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import catalog as C
-from ..functions.scalar import hours_between
-from ..operators import filter_items, harmonize, pivot_stats, window_join
+from ..functions.scalar import hours_between, icu_day
+from ..operators import filter_items, harmonize, hours, pivot_stats, window_join
 
 KEYS = ["subject_id", "hadm_id", "icustay_id"]
 LAB_ITEMS = sorted({code for codes, _ in C.LABS.values() for code in codes})
@@ -28,14 +28,21 @@ def _capped_value():
     return value
 
 
-def lab_rows_in_window(stays: DataFrame, labs: DataFrame) -> DataFrame:
-    """Lab rows with a positive value matched to stays by patient, admission and window."""
-    rows = (filter_items(labs, LAB_ITEMS)
+def _positive_rows(labs: DataFrame) -> DataFrame:
+    return (filter_items(labs, LAB_ITEMS)
             .where(F.col("valuenum") > 0)
             .where(F.col("hadm_id").isNotNull())
             .select("row_id", "subject_id", "hadm_id", "itemid", "charttime", "valuenum"))
-    matched = window_join(rows, stays.select(*KEYS, "intime"), ["subject_id", "hadm_id"],
+
+
+def lab_rows_in_window(stays: DataFrame, labs: DataFrame) -> DataFrame:
+    """Lab rows with a positive value matched to stays by patient, admission and window."""
+    matched = window_join(_positive_rows(labs), stays.select(*KEYS, "intime"), ["subject_id", "hadm_id"],
                           "charttime", "intime", 6, 24, anchor_cols=["icustay_id"])
+    return _with_concepts(matched)
+
+
+def _with_concepts(matched: DataFrame) -> DataFrame:
     concepts = {name: codes for name, (codes, _) in C.LABS.items()}
     matched = matched.withColumn("concept", harmonize(F.col("itemid"), concepts))
     return matched.withColumn("value", _capped_value())
@@ -56,6 +63,15 @@ def labs_first_day(stays: DataFrame, labs: DataFrame) -> DataFrame:
     return pivot_stats(rows, KEYS, "concept", "value", C.LAB_CONCEPTS, ("min", "max"))
 
 
+def labs_per_icu_day(stays: DataFrame, labs: DataFrame) -> DataFrame:
+    """Min and max per analyte for every day of a stay; day 0 begins six hours before ``intime``."""
+    admitted = stays.select(F.col("subject_id").alias("_subject"), F.col("hadm_id").alias("_hadm"), "icustay_id", "intime")
+    matched = _positive_rows(labs).join(admitted, (F.col("subject_id") == F.col("_subject")) & (F.col("hadm_id") == F.col("_hadm"))
+                                        & (F.col("charttime") >= F.col("intime") - hours(6)))
+    rows = _with_concepts(matched).withColumn("day", icu_day(F.col("intime"), F.col("charttime")))
+    return pivot_stats(rows, ["icustay_id", "day"], "concept", "value", C.LAB_CONCEPTS, ("min", "max"))
+
+
 def labs_first_day_original(stays: DataFrame, labs: DataFrame) -> DataFrame:
     """Standalone variant: every stay gets a row, NULLs where nothing counted.
 

@@ -7,6 +7,7 @@ here are stay-to-stay joins of small tables, never event-sized outer joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,12 +52,12 @@ def score_chart_rows(chart: DataFrame) -> DataFrame:
     return chart.where(F.col("itemid").isin(score_chart_items())).drop("storetime", "valueuom", "warning")
 
 
-def pao2fio2_by_ventilation(arterial: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Lowest PaO2/FiO2 per stay, for samples off and on the ventilator."""
-    points = arterial.select("icustay_id", "charttime", "pao2fio2")
+def pao2fio2_by_ventilation(arterial: DataFrame, episodes: DataFrame, by: Sequence[str] = ("icustay_id",)) -> DataFrame:
+    """Lowest PaO2/FiO2 per stay (or stay and day), for samples off and on the ventilator."""
+    points = arterial.select(*by, "charttime", "pao2fio2")
     flagged = flag_in_intervals(points, episodes, "icustay_id", "charttime", "starttime",
                                 "endtime", "isvent")
-    return flagged.groupBy("icustay_id").agg(
+    return flagged.groupBy(*by).agg(
         stratified_min(F.col("pao2fio2"), F.col("isvent"), False).alias("pao2fio2_novent_min"),
         stratified_min(F.col("pao2fio2"), F.col("isvent"), True).alias("pao2fio2_vent_min"))
 
@@ -91,17 +92,22 @@ def sofa_components(inp: Inputs, variant: str = "default") -> DataFrame:
     episodes = ventilation.ventilation_durations(inp.ventilation_classification)
     pf = pao2fio2_by_ventilation(arterial, episodes)
 
-    cv = cv.select("icustay_id", *[F.col(c).alias(f"cv_{c}") for c in vasopressors.CV_COLUMNS])
-    mv = mv.select("icustay_id", *[F.col(c).alias(f"mv_{c}") for c in vasopressors.MV_COLUMNS])
-    out = (stays.select("icustay_id")
-           .join(vit.select("icustay_id", "meanbp_min"), "icustay_id", "left")
-           .join(cv, "icustay_id", "left")
-           .join(mv, "icustay_id", "left")
-           .join(lab.select("icustay_id", "creatinine_max", "bilirubin_max", "platelet_min"),
-                 "icustay_id", "left")
-           .join(pf, "icustay_id", "left")
-           .join(uo.select("icustay_id", "urineoutput"), "icustay_id", "left")
-           .join(g.select("icustay_id", "mingcs"), "icustay_id", "left"))
+    return assemble(stays, ["icustay_id"], vit, cv, mv, lab, pf, uo, g, variant)
+
+
+def assemble(base: DataFrame, by: list[str], vit: DataFrame, cv: DataFrame, mv: DataFrame, lab: DataFrame,
+             pf: DataFrame, uo: DataFrame, g: DataFrame, variant: str = "default") -> DataFrame:
+    """The scoring inputs of each row of ``base``, from feature tables keyed by ``by``."""
+    cv = cv.select(*by, *[F.col(c).alias(f"cv_{c}") for c in vasopressors.CV_COLUMNS])
+    mv = mv.select(*by, *[F.col(c).alias(f"mv_{c}") for c in vasopressors.MV_COLUMNS])
+    out = (base.select(*by)
+           .join(vit.select(*by, "meanbp_min"), by, "left")
+           .join(cv, by, "left")
+           .join(mv, by, "left")
+           .join(lab.select(*by, "creatinine_max", "bilirubin_max", "platelet_min"), by, "left")
+           .join(pf, by, "left")
+           .join(uo.select(*by, "urineoutput"), by, "left")
+           .join(g.select(*by, "mingcs"), by, "left"))
 
     def cv_col(name: str) -> Column:
         return F.col(f"cv_{name}")
@@ -117,7 +123,7 @@ def sofa_components(inp: Inputs, variant: str = "default") -> DataFrame:
         epi = F.coalesce(cv_col("rate_epinephrine"), cv_col("rate_epinephrine_alt"),
                          F.col("mv_rate_epinephrine"))
     return out.select(
-        "icustay_id", "meanbp_min", nor.alias("rate_norepinephrine"),
+        *by, "meanbp_min", nor.alias("rate_norepinephrine"),
         epi.alias("rate_epinephrine"),
         F.coalesce(cv_col("rate_dopamine"), F.col("mv_rate_dopamine")).alias("rate_dopamine"),
         F.coalesce(cv_col("rate_dobutamine"), F.col("mv_rate_dobutamine")).alias("rate_dobutamine"),

@@ -2,7 +2,8 @@
 
 Episodes are a sessionization over each stay's ventilation observations.
 ``session_window`` cannot express it: besides the 8-hour gap, extubation
-and oxygen therapy also close an episode.
+and oxygen therapy also close an episode.  The scan goes day by day and carries
+the state at the end of each day forward, so a stay of months is not one task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import catalog as C
 from ..functions.scalar import hours_between, minutes_between
-from ..operators import hours
+from ..operators import hours, running
 
 
 def ventilation_durations(flags: DataFrame) -> DataFrame:
@@ -29,23 +30,20 @@ def ventilation_durations(flags: DataFrame) -> DataFrame:
     """
     rows = flags.select("icustay_id", "charttime", "mechvent", "oxygentherapy", "extubated")
     vent = F.col("mechvent") == 1
-    in_class = F.when(vent | (F.col("extubated") == 1), 1).otherwise(0)
-    rows = rows.withColumn("_class", in_class)
-    by_state = Window.partitionBy("icustay_id", "mechvent").orderBy("charttime", "extubated",
-                                                                    "oxygentherapy")
-    by_class = Window.partitionBy("icustay_id", "_class").orderBy("charttime", "mechvent",
-                                                                  "extubated", "oxygentherapy")
-    prev_vent_time = F.when(vent, F.lag("charttime").over(by_state))
-    prev_extubated = F.lag("extubated").over(by_class)
-    rows = rows.withColumn("_prev_vent", prev_vent_time).withColumn("_prev_ext", prev_extubated)
-    opens = (F.when(F.col("_prev_ext") == 1, 1)
+    in_class = F.coalesce(vent | (F.col("extubated") == 1), F.lit(False))
+    order = ["charttime", "mechvent", "extubated", "oxygentherapy"]
+    row = F.struct(*order)
+    rows = running(rows, "icustay_id", "charttime", {
+        "_prev_vent": ("max", F.when(vent, F.col("charttime"))),
+        "_prev_in_class": ("max", F.when(in_class, row)),
+        "_prev_other": ("max", F.when(~in_class, row))}, order)
+    prev_extubated = F.when(in_class, F.col("_prev_in_class.extubated")).otherwise(F.col("_prev_other.extubated"))
+    opens = (F.when(prev_extubated == 1, 1)
              .when((F.col("mechvent") == 0) & (F.col("oxygentherapy") == 1), 1)
-             .when(F.col("charttime") > F.col("_prev_vent") + hours(C.VENT_GAP_HOURS), 1)
+             .when(vent & (F.col("charttime") > F.col("_prev_vent") + hours(C.VENT_GAP_HOURS)), 1)
              .otherwise(0))
-    running = (Window.partitionBy("icustay_id").orderBy("charttime")
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_episode", F.when(F.col("_class") == 1,
-                                              F.sum(opens).over(running)))
+    rows = running(rows.withColumn("_opens", opens), "icustay_id", "charttime", {"_count": ("sum", F.col("_opens"))})
+    rows = rows.withColumn("_episode", F.when(in_class, F.col("_count")))
     groups = (rows.where(F.col("_episode").isNotNull())
               .groupBy("icustay_id", "_episode")
               .agg(F.min("charttime").alias("starttime"), F.max("charttime").alias("endtime"),

@@ -49,6 +49,8 @@ RAW_DDL = {
 }
 
 RAW_TABLES = tuple(RAW_DDL)
+# Prepared tables that only jobs beyond the first day read.
+LATER_DDL = {"blood_gas_later_days": RAW_DDL["blood_gas_first_day"]}
 
 # Tables whose rows carry a delivery id; copies sharing it are identical.
 ROW_ID_TABLES = ("chartevents", "labevents", "outputevents", "inputevents_cv",
@@ -66,7 +68,7 @@ _TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "DOUBLE": T.DoubleType
 def schema_of(name: str) -> T.StructType:
     """Declared StructType of a raw table; every column is nullable."""
     fields = []
-    for part in RAW_DDL[name].split(","):
+    for part in (RAW_DDL | LATER_DDL)[name].split(","):
         column, type_name = part.split()
         fields.append(T.StructField(column, _TYPES[type_name], True))
     return T.StructType(fields)
