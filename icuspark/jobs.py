@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import zlib
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -14,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import ingest, models, refresh
-from .plans import (blood_gas, daily_score, echo, gcs, labs, quality, reporting, risk, sofa, urine, vasopressors,
+from .plans import (blood_gas, daily_score, echo, gcs, labs, quality, reporting, risk, score_history, sofa, urine, vasopressors,
                     ventilation, vitals, weight)
 from .session import checkpoint_dir, cut_lineage, output_dir
 from .sources.schemas import RAW_TABLES
-from .sources.sinks import materialize_table, materialize_view, stage_table
+from .sources.sinks import materialize_table, materialize_view, read_if_present, stage_table
 from .sources.tables import Tables, read_stored
 
 
@@ -218,6 +220,26 @@ def sofa_per_icu_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_score.sofa_per_icu_day(sofa_inputs(t), t.get("blood_gas_later_days"))
 
 
+def sofa_score_history(spark: SparkSession, data_dir: str, upto: dt.datetime | None = None) -> DataFrame:
+    """Every version of each first-day score with the midnights at which it held.
+
+    A run adds the versions that began since the last one, up to the midnight
+    ``upto`` if given, to the stored history of this data folder.
+    """
+    t = Tables(spark, data_dir)
+    inp = weight_inputs(t)
+    path = f"{output_dir(spark)}/sofa_score_history/{zlib.crc32(data_dir.rstrip('/').encode())}"
+    stored = read_if_present(spark, path)
+    latest = after = None
+    if stored is not None:
+        latest = stored.groupBy("icustay_id").agg(F.max_by(F.struct(*stored.columns), "valid_from").alias("v")).select("v.*")
+        after = latest.agg(F.max("valid_from")).first()[0]
+    scores = score_history.scores_at_refreshes(
+        inp, lambda df: stage_table(df, f"{checkpoint_dir(spark)}/icuspark-stage"), after, upto)
+    score_history.new_versions(scores, latest).write.mode("append").parquet(path)
+    return score_history.with_validity(spark.read.parquet(path))
+
+
 def deterioration_risk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The risk after each day that the next has a higher score; saves a model for new days."""
     days = daily_score.risk_days(stage_table(sofa_per_icu_day(spark, data_dir), f"{checkpoint_dir(spark)}/icuspark-stage"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -79,6 +80,16 @@ def read_table(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/{version}")
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that Spark's own writer keeps at ``path``; None before the first run."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stage_table(df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` once as Parquet under a fresh folder of ``root`` and read it back.
 
