@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import ingest, models, refresh
-from .plans import (blood_gas, daily_score, echo, gcs, labs, quality, reporting, risk, score_history, sofa, urine, vasopressors,
-                    ventilation, vitals, weight)
+from .operators import sort_output
+from .plans import (blood_gas, daily_score, echo, gcs, labs, quality, reporting, risk, score_history, sofa,
+                    timeline, urine, vasopressors, ventilation, vitals, weight)
 from .session import checkpoint_dir, cut_lineage, output_dir
 from .sources.schemas import RAW_TABLES
 from .sources.sinks import materialize_table, materialize_view, read_if_present, stage_table
@@ -386,6 +387,12 @@ def chartevents_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(cleaned, f"{output_dir(spark)}/chartevents_dedup")
 
 
+def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient's history in order, written so that a reader of one patient opens few files."""
+    rows = timeline.patient_timeline(Tables(spark, data_dir))
+    return materialize_table(sort_output(rows, ["subject_id", "seq"]), f"{output_dir(spark)}/patient_timeline")
+
+
 def lookup_join_items(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return quality.lookup_join_items(quality.chartevents_dedup(t.chartevents), t.d_items)

@@ -22,5 +22,9 @@ def top1_per_group(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def sort_output(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Final ascending sort, applied only on request."""
+    """Rows in ascending order across all partitions: ranges of the first keys, each sorted.
+
+    Written as a table, every file covers its own range, so the minima and maxima
+    in the file footers let a reader skip all others.
+    """
     return df.orderBy(*keys)
