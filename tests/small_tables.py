@@ -22,8 +22,8 @@ def inputs(spark, **tables):
     return Inputs(**{name: table(spark, name, tables.get(name, [])) for name in names})
 
 
-def charted(itemid, hours, value, **more):
+def charted(itemid, hours, number, **more):
     """A chart row some hours after ``T0``."""
     at = T0 + hours * HOUR
-    return {**KEYS, "row_id": hash((itemid, hours, value)) % 10**9, "itemid": itemid, "charttime": at, "storetime": at,
-            "value": str(value), "valuenum": value, **more}
+    return {**KEYS, "row_id": hash((itemid, hours, number)) % 10**9, "itemid": itemid, "charttime": at, "storetime": at,
+            "value": str(number), "valuenum": number, **more}
