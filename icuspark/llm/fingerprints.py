@@ -81,7 +81,7 @@ def _chunk_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     words = Rolling(data).of(starts, ends)
     first = np.searchsorted(starts, np.cumsum([0, *[len(t) + 1 for t in texts]]))
     runs = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         runs[:len(words) - k] = runs[:len(words) - k] * np.uint64(_BASE) + words[k:]
     runs = mix(runs)
     sets = []
