@@ -39,10 +39,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
                      F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    placed = docs.select("*", place.alias("place"))
+    placed = docs.select(F.struct("*").alias("row"), "text", place.alias("place"))
     groups = ngram_join.ngram_components(placed, doc_id="place")
     kept = groups.where(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("kept"))
-    return placed.join(kept, F.col("place") == F.col("kept"), "leftsemi").select(*docs.columns)
+    return placed.join(kept, F.col("place") == F.col("kept"), "leftsemi").select("row.*")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
