@@ -19,7 +19,9 @@ shards in blocks; each shard returns its k best per query.
 
 Edge cases: vectors that are NULL, empty, all zeros, of another dimension than
 most, or with a NULL or non-finite component take no part; equal vectors are
-ranked by id; a table with fewer candidates than k returns them all.
+ranked by id; a table with fewer candidates than k returns them all.  Repeated
+rows count once.  Rows that share an id but not the vector are all found, and
+the smallest of their vectors is the query.
 """
 
 from __future__ import annotations
@@ -77,8 +79,10 @@ class ShardIndex:
         order = np.argsort(ids, kind="stable")
         self.vectors, first, own = np.unique(vectors[order], axis=0, return_index=True, return_inverse=True)
         grouped = np.argsort(own.ravel(), kind="stable")
-        self.ids = ids[order][grouped]
-        self.starts = np.searchsorted(own.ravel()[grouped], np.arange(len(self.vectors) + 1))
+        ids, own = ids[order][grouped], own.ravel()[grouped]
+        new = np.append(True, (ids[1:] != ids[:-1]) | (own[1:] != own[:-1]))
+        self.ids, own = ids[new], own[new]
+        self.starts = np.searchsorted(own, np.arange(len(self.vectors) + 1))
         squares = (self.vectors**2).sum(1)
         filled = np.column_stack([self.vectors, np.sqrt(np.maximum(0, squares.max() - squares))])
         self.rotations, self.codes = rotations, _codes(filled, rotations)
@@ -120,12 +124,14 @@ class ShardIndex:
         return np.arange(len(found))
 
     def nearest(self, own_id: int, query: np.ndarray, k: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        near = self.candidates(_codes(np.append(query, 0)[None], self.rotations)[0], max(wanted, k + 1))
+        # The query's own rows are taken out below, so as many more are looked for.
+        reach = k + np.count_nonzero(self.ids == own_id)
+        near = self.candidates(_codes(np.append(query, 0)[None], self.rotations)[0], max(wanted, reach))
         scores = self.vectors[near] @ query
         best = np.argsort(-scores, kind="stable")
-        limit = scores[best[min(k, len(best) - 1)]]
+        limit = scores[best[min(reach, len(best)) - 1]]
         best = best[scores[best] >= limit]
-        parts = [self.ids[self.starts[near[i]]:self.starts[near[i] + 1]][:k + 1] for i in best]
+        parts = [self.ids[self.starts[near[i]]:self.starts[near[i] + 1]][:reach] for i in best]
         ids = np.concatenate(parts)
         scores = np.repeat(scores[best], [len(p) for p in parts])
         ids, scores = ids[ids != own_id], scores[ids != own_id]
@@ -156,7 +162,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, vec_id:
     for band, first, n in zip(bands, firsts, shards):
         place = F.when(F.col("band") == band["band"], int(first) + F.pmod(F.xxhash64("vec_id"), F.lit(n))).otherwise(place)
     indexed = rows.select(place.alias("shard"), "vec_id", "vector")
-    queries = rows.where(is_query).select(
+    queries = rows.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(int(firsts[-1]) - 1).cast("long"))).alias("shard"), "vec_id", "vector")
 
     def search(own: pa.Table, asked: pa.Table) -> pa.Table:
