@@ -35,6 +35,8 @@ BUCKETS = 1 << 14
 SIZE = 32
 NONZEROS = 4
 REACH = 2
+# Stands between texts, so that words of one are no neighbours of another's.
+BLANK = BUCKETS
 HIDDEN = 32
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 # Marks that stand beside a token: written in capitals, same as the token before.
@@ -65,41 +67,44 @@ def token_ids(text: str | None) -> np.ndarray:
 
 
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Places and signs of the nonzero entries of every bucket's index vector."""
+    """Places and signs of the nonzero entries of every bucket's index vector; that of ``BLANK`` is all zeros."""
     rng = np.random.default_rng(17)
     places = rng.permuted(np.tile(np.arange(SIZE), (BUCKETS, 1)), axis=1)[:, :NONZEROS]
-    return places, rng.choice([-1.0, 1.0], (BUCKETS, NONZEROS))
+    signs = rng.choice([-1.0, 1.0], (BUCKETS, NONZEROS))
+    return np.vstack([places, np.zeros((1, NONZEROS), int)]), np.vstack([signs, np.zeros((1, NONZEROS))])
 
 
 def _add_contexts(total: np.ndarray, ids: np.ndarray, places: np.ndarray, signs: np.ndarray) -> None:
     for reach in range(1, REACH + 1):
         for token, near in ((ids[:-reach], ids[reach:]), (ids[reach:], ids[:-reach])):
             for k in range(NONZEROS):
-                total += np.bincount(token * SIZE + places[near, k], signs[near, k], BUCKETS * SIZE)
+                total += np.bincount(token * SIZE + places[near, k], signs[near, k], len(total))
 
 
 def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Unit word vectors of all buckets (``BUCKETS`` x ``SIZE``), learned from every text.
 
     Each task adds up the contexts of its texts; Spark adds the tasks' sums by
-    bucket.  The result has a fixed size.
+    bucket.  The sums are whole numbers and no context reaches into another
+    text, so the result does not depend on how texts are dealt to tasks.  It has
+    a fixed size.
     """
     let_workers_import(docs.sparkSession)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = index_vectors()
-        total, waiting, n = np.zeros(BUCKETS * SIZE), [], 0
-        gap = np.zeros(0, np.int64)
+        total, waiting, n = np.zeros((BUCKETS + 1) * SIZE), [], 0
+        gap = np.full(REACH, BLANK)
         for batch in batches:
             for value in batch.column(0):
                 # Texts are added up one by one when long, otherwise many at a time.
-                waiting.append(token_ids(value.as_py()))
-                n += len(waiting[-1])
+                waiting += [token_ids(value.as_py()), gap]
+                n += len(waiting[-2])
                 if n > 1_000_000:
                     _add_contexts(total, np.concatenate(waiting), places, signs)
                     waiting, n = [], 0
         _add_contexts(total, np.concatenate([gap, *waiting]), places, signs)
-        total = total.reshape(BUCKETS, SIZE)
+        total = total.reshape(BUCKETS + 1, SIZE)[:BUCKETS]
         used = np.flatnonzero(np.abs(total).sum(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(total[used, i]) for i in range(SIZE)]],
                                          names=["bucket", *[f"v{i}" for i in range(SIZE)]])

@@ -129,3 +129,22 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(np.lexsort((np.arange(3000), -scores))[:10]) & set(found[q]))
     assert len(found) == 150 and hits / 1500 >= 0.9
     assert nearest.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_repeated_vectors_are_found_once(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 8)))]
+    search = lambda r: sorted(map(tuple, nearest.nearest_neighbours(
+        spark.createDataFrame(r, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=10).collect()))
+    once = search(rows)
+    assert search(rows + rows[:30] + rows[:10]) == once and len(once) == 30
+    # Another vector under a query's id is no answer to that query, and takes no answer's place.
+    other = search(rows + [(0, [90.0] * 8)] * 2)
+    assert [r[1] for r in other if r[0] == 0] == list(range(1, 11)) and all(r[2] != 0 for r in other if r[0] == 0)
+
+
+def test_word_vectors_do_not_depend_on_how_texts_are_dealt(spark):
+    texts = [(" ".join(f"word{(i * j) % 17}" for j in range(i % 9)),) for i in range(60)] + [(None,), ("",), ("long " * 9000,)]
+    docs = spark.createDataFrame(texts, "text string")
+    first = quality_model.word_vectors(docs.coalesce(1))
+    assert first.any() and np.array_equal(first, quality_model.word_vectors(docs.repartition(7)))
