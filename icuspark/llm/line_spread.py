@@ -25,9 +25,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from icuspark.session import cut_lineage
+from icuspark.session import checkpoint_dir, cut_lineage
+from icuspark.sources.sinks import stage_table
 
-from .text import SPACE, has_word, lines, words
+from .text import has_word, lines, words
 
 MIN_SITES = 8
 # Texts that would lose a larger share of their characters are checked for being copies.
@@ -39,15 +40,18 @@ MARGIN = 0.1
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.regexp_replace(line, f"^{SPACE}+|{SPACE}+$", ""))
+    return F.xxhash64(F.btrim(line, F.lit(" \t\n\v\f\r")))
 
 
 def boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "source",
                       min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes (``line``) of all lines that ``min_sites`` distinct sites and as many distinct texts carry."""
     hashes = F.array_distinct(F.transform(F.filter(lines(F.col(text)), has_word), _line_hash))
-    seen = docs.where(F.col(site).isNotNull()).select(
-        F.xxhash64(F.col(site)).alias("site"), F.xxhash64(F.col(text)).alias("copy"), F.explode(hashes).alias("line"))
+    # Read for the sketches and for each exact count, so the texts are split and hashed once.
+    hashed = stage_table(docs.where(F.col(site).isNotNull()).select(
+        F.xxhash64(F.col(site)).alias("site"), F.xxhash64(F.col(text)).alias("copy"), hashes.alias("lines")),
+        f"{checkpoint_dir(docs.sparkSession)}/icuspark-stage")
+    seen = hashed.select("site", "copy", F.explode("lines").alias("line"))
     spread = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS)))
     n = seen.groupBy("line").agg(F.least(spread("site"), spread("copy")).alias("n"))
     clear = n.where(F.col("n") > min_sites * (1 + MARGIN)).select("line")
@@ -102,10 +106,9 @@ def remove_boilerplate(docs: DataFrame, boilerplate: DataFrame, text: str = "tex
     texts = (docs.select(key.alias("key"), F.col(text).alias("text"))
              .join(doubtful, F.col("key") == F.col("found_key")).select("copy", "text", "found", "n_rows"))
     found = found.join(_copies(texts), "copy", "leftanti").select("found_key", "found")
-    marked = (docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.col(text).alias("text"),
-                          key.alias("key"))
+    marked = (docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), key.alias("key"))
               .join(found, F.col("key") == F.col("found_key"), "left")
-              .withColumn("lines", lines(F.col("text"))))
+              .withColumn("text", F.col("row")[text]).withColumn("lines", lines(F.col("text"))))
     rest = F.filter("lines", lambda x: ~F.coalesce(has_word(x) & F.array_contains("found", _line_hash(x)), F.lit(False)))
     changed = F.col("found").isNotNull()
     marked = marked.withColumn("rest", F.when(changed, rest).otherwise(F.col("lines")))
