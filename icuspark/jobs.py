@@ -19,7 +19,7 @@ from . import ingest, models, refresh
 from .operators import sort_output
 from .plans import (blood_gas, daily_score, echo, gcs, labs, quality, reporting, risk, score_history, sofa,
                     timeline, urine, vasopressors, ventilation, vitals, weight)
-from .session import checkpoint_dir, cut_lineage, output_dir
+from .session import checkpoint_dir, output_dir
 from .sources.schemas import RAW_TABLES
 from .sources.sinks import materialize_table, materialize_view, read_if_present, stage_table
 from .sources.tables import Tables, read_stored
@@ -210,6 +210,12 @@ def sofa_first_day_original(spark: SparkSession, data_dir: str) -> DataFrame:
     return sofa_scores(spark, data_dir, "original")
 
 
+def original_scores(t: Tables) -> DataFrame:
+    """The standalone-variant score, computed once for all reports and features that share ``t``."""
+    return t.derived("original_scores", lambda tt: stage_table(
+        sofa.sofa_first_day(sofa_inputs(tt), "original"), f"{checkpoint_dir(tt.spark)}/icuspark-stage"))
+
+
 def sofa_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = sofa_inputs(Tables(spark, data_dir))
     return sofa.sofa_variant_diff(sofa.sofa_first_day(inp), sofa.sofa_first_day(inp, "original"))
@@ -307,29 +313,31 @@ def weight_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     inp = sofa_inputs(t)
-    arterial = blood_gas.blood_gas_first_day_arterial(t.blood_gas_first_day, t.chartevents)
+    arterial = blood_gas.blood_gas_first_day_arterial(t.blood_gas_first_day, inp.chartevents)
     pf = sofa.pao2fio2_by_ventilation(arterial, ventilation.ventilation_durations(
         t.ventilation_classification))
     w = sofa.stay_weight_of(inp)
     return reporting.feature_coverage(
-        t.icustays, vitals.vitals_first_day(t.icustays, t.chartevents),
+        t.icustays, vitals.vitals_first_day(t.icustays, inp.chartevents),
         labs.labs_first_day(t.icustays, t.labevents),
         urine.urine_output_first_day(t.icustays, t.outputevents),
-        gcs.gcs_first_day(t.icustays, t.chartevents), pf, w,
+        gcs.gcs_first_day(t.icustays, inp.chartevents), pf, w,
         vasopressors.vasopressors_cv(t.icustays, t.inputevents_cv, w),
         vasopressors.vasopressors_mv(t.icustays, t.inputevents_mv))
 
 
-def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-stay dashboard rows, written as a folder partitioned by care unit."""
-    t = Tables(spark, data_dir)
-    out = reporting.dashboard_extract(_demographics(t), sofa.sofa_first_day(sofa_inputs(t), "original"),
-                                      _vent_first_day(t))
-    written = materialize_table(out, f"{output_dir(spark)}/dashboard_extract",
+def publish_extract(t: Tables) -> DataFrame:
+    out = reporting.dashboard_extract(_demographics(t), original_scores(t), _vent_first_day(t))
+    written = materialize_table(out, f"{output_dir(t.spark)}/dashboard_extract",
                                 partition_by=["first_careunit"])
     return written.select(*out.columns)
 
 
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-stay dashboard rows, written as a folder partitioned by care unit."""
+    return publish_extract(Tables(spark, data_dir))
+
+
 # Data quality and catalog audits --------------------------------------------------------
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,38 +411,51 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_raw_tables(spark, data_dir, f"{output_dir(spark)}/ingest")
 
 
+def publish_first_day(t: Tables) -> dict[str, DataFrame]:
+    return refresh.refresh_first_day_tables(sofa_inputs(t), f"{output_dir(t.spark)}/first_day")
+
+
 def first_day_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the seven first-day feature tables and the score table; rows written per table."""
-    return refresh.refresh_first_day_tables(spark, data_dir, f"{output_dir(spark)}/first_day")
+    rows = [(name, table.count()) for name, table in publish_first_day(Tables(spark, data_dir)).items()]
+    return spark.createDataFrame(rows, "name string, n_rows long")
 
 
 # Risk models ------------------------------------------------------------------------------
 
-def _risk_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    stays = t.icustays
-    return risk.risk_features_raw(
-        stays, sofa.sofa_first_day(sofa_inputs(t), "original"),
-        vitals.vitals_first_day_original(stays, t.chartevents),
+def _risk_raw(t: Tables) -> DataFrame:
+    """Features before imputation, stored: the means and the imputed rows are both made from them."""
+    stays, chart = t.icustays, sofa_inputs(t).chartevents
+    return stage_table(risk.risk_features_raw(
+        stays, original_scores(t),
+        vitals.vitals_first_day_original(stays, chart),
         labs.labs_first_day_original(stays, t.labevents),
         urine.urine_output_first_day(stays, t.outputevents),
-        gcs.gcs_first_day(stays, t.chartevents), _demographics(t), _vent_first_day(t))
+        gcs.gcs_first_day(stays, chart), _demographics(t), _vent_first_day(t)),
+        f"{checkpoint_dir(t.spark)}/icuspark-stage")
+
+
+def risk_features(t: Tables) -> DataFrame:
+    return t.derived("risk_features", lambda tt: materialize_table(
+        risk.risk_feature_table(_risk_raw(tt)), f"{output_dir(tt.spark)}/risk_feature_table"))
 
 
 def risk_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready feature rows, written as a table (also the input of training and scoring)."""
-    table = risk.risk_feature_table(_risk_raw(spark, data_dir))
-    return materialize_table(table, f"{output_dir(spark)}/risk_feature_table")
+    return risk_features(Tables(spark, data_dir))
 
 
 def patient_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
     return risk.patient_folds(Tables(spark, data_dir).icustays, k, seed)
 
 
+def train_death_model(t: Tables) -> DataFrame:
+    return models.train_logistic(t.spark, risk_features(t), f"{output_dir(t.spark)}/models/mortality_logistic")
+
+
 def mortality_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the logistic death model; coefficients with the training AUC."""
-    return models.train_logistic(spark, risk_feature_table(spark, data_dir),
-                                 f"{output_dir(spark)}/models/mortality_logistic")
+    return train_death_model(Tables(spark, data_dir))
 
 
 def mortality_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,8 +464,7 @@ def mortality_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mortality_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = cut_lineage(_risk_raw(spark, data_dir))
-    return risk.cross_validate(spark, raw, patient_folds(spark, data_dir))
+    return risk.cross_validate(spark, _risk_raw(Tables(spark, data_dir)), patient_folds(spark, data_dir))
 
 
 def logistic_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,9 +473,13 @@ def logistic_feature_attribution(spark: SparkSession, data_dir: str) -> DataFram
     return models.attribution_from_saved(spark, model_dir, features)
 
 
+def publish_risk_scores(t: Tables) -> DataFrame:
+    features, home = risk_features(t), output_dir(t.spark)
+    model_dir = models.ensure_logistic(t.spark, features, f"{home}/models/mortality_logistic")
+    scores = risk.risk_scores(PipelineModel.load(f"{model_dir}/pipeline"), features)
+    return materialize_table(scores, f"{home}/mortality_risk_scores")
+
+
 def mortality_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stay with the saved logistic model and write the risk table."""
-    features = risk_feature_table(spark, data_dir)
-    model_dir = models.ensure_logistic(spark, features, f"{output_dir(spark)}/models/mortality_logistic")
-    scores = risk.risk_scores(PipelineModel.load(f"{model_dir}/pipeline"), features)
-    return materialize_table(scores, f"{output_dir(spark)}/mortality_risk_scores")
+    return publish_risk_scores(Tables(spark, data_dir))

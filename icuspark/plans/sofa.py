@@ -7,7 +7,7 @@ here are stay-to-stay joins of small tables, never event-sized outer joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,37 +62,51 @@ def pao2fio2_by_ventilation(arterial: DataFrame, episodes: DataFrame, by: Sequen
         stratified_min(F.col("pao2fio2"), F.col("isvent"), True).alias("pao2fio2_vent_min"))
 
 
-def stay_weight_of(inp: Inputs) -> DataFrame:
+def stay_weight_of(inp: Inputs, echo_fields: DataFrame | None = None) -> DataFrame:
     charted = weight.charted_weight(inp.icustays, inp.chartevents)
-    echo_w = weight.echo_weight(inp.icustays, echo.echo_data(inp.noteevents))
+    echo_w = weight.echo_weight(inp.icustays, echo_fields or echo.echo_data(inp.noteevents))
     return weight.stay_weight(inp.icustays, charted, echo_w)
 
 
-def sofa_components(inp: Inputs, variant: str = "default") -> DataFrame:
+def first_day_models(inp: Inputs) -> dict[str, Callable[[], DataFrame]]:
+    """The seven first-day feature models that the default score is made of."""
+    return {
+        "vitals_first_day": lambda: vitals.vitals_first_day(inp.icustays, inp.chartevents),
+        "labs_first_day": lambda: labs.labs_first_day(inp.icustays, inp.labevents),
+        "urine_output_first_day": lambda: urine.urine_output_first_day(inp.icustays, inp.outputevents),
+        "gcs_first_day": lambda: gcs.gcs_first_day(inp.icustays, inp.chartevents),
+        "blood_gas_first_day_arterial": lambda: blood_gas.blood_gas_first_day_arterial(
+            inp.blood_gas_first_day, inp.chartevents),
+        "ventilation_durations": lambda: ventilation.ventilation_durations(inp.ventilation_classification),
+        "echo_data": lambda: echo.echo_data(inp.noteevents),
+    }
+
+
+def sofa_components(inp: Inputs, variant: str = "default", written: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The twelve scoring inputs per stay, with source priority.
 
     ``variant="default"`` takes vitals grouped by the chart rows' keys (a stay
     charted under two admissions gets two rows) and prefers the weight-divided
     older-system code; ``"original"`` uses the standalone feature variants
-    (one row per stay) and the larger of both older-system units.
+    (one row per stay) and the larger of both older-system units.  Feature
+    models found in ``written`` are taken from there instead of the events.
     """
     stays = inp.icustays
+    written = written or {}
+
+    def feature(name: str) -> DataFrame:
+        return written[name] if name in written else first_day_models(inp)[name]()
+
     if variant == "original":
         vit = vitals.vitals_first_day_original(stays, inp.chartevents)
         lab = labs.labs_first_day_original(stays, inp.labevents)
         uo = urine.urine_output_first_day_original(stays, inp.outputevents)
     else:
-        vit = vitals.vitals_first_day(stays, inp.chartevents)
-        lab = labs.labs_first_day(stays, inp.labevents)
-        uo = urine.urine_output_first_day(stays, inp.outputevents)
-    g = gcs.gcs_first_day(stays, inp.chartevents)
-    cv = vasopressors.vasopressors_cv(stays, inp.inputevents_cv, stay_weight_of(inp))
+        vit, lab, uo = feature("vitals_first_day"), feature("labs_first_day"), feature("urine_output_first_day")
+    cv = vasopressors.vasopressors_cv(stays, inp.inputevents_cv, stay_weight_of(inp, feature("echo_data")))
     mv = vasopressors.vasopressors_mv(stays, inp.inputevents_mv)
-    arterial = blood_gas.blood_gas_first_day_arterial(inp.blood_gas_first_day, inp.chartevents)
-    episodes = ventilation.ventilation_durations(inp.ventilation_classification)
-    pf = pao2fio2_by_ventilation(arterial, episodes)
-
-    return assemble(stays, ["icustay_id"], vit, cv, mv, lab, pf, uo, g, variant)
+    pf = pao2fio2_by_ventilation(feature("blood_gas_first_day_arterial"), feature("ventilation_durations"))
+    return assemble(stays, ["icustay_id"], vit, cv, mv, lab, pf, uo, feature("gcs_first_day"), variant)
 
 
 def assemble(base: DataFrame, by: list[str], vit: DataFrame, cv: DataFrame, mv: DataFrame, lab: DataFrame,
@@ -172,9 +186,9 @@ def organ_scores(components: DataFrame) -> DataFrame:
     return scored.withColumn("sofa", total.cast("int"))
 
 
-def sofa_first_day(inp: Inputs, variant: str = "default") -> DataFrame:
+def sofa_first_day(inp: Inputs, variant: str = "default", written: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """SOFA for every stay; keys from the stay table."""
-    scored = organ_scores(sofa_components(inp, variant))
+    scored = organ_scores(sofa_components(inp, variant, written))
     out = inp.icustays.select(*KEYS).join(scored, "icustay_id", "inner")
     return out.select(*SCORE_COLUMNS)
 

@@ -1,40 +1,21 @@
 """Full rebuild of the first-day feature tables and the score table.
 
-Each output is written to a new version folder and published only after it
-is complete, so a failed run leaves the earlier tables readable and a rerun
-starts over with the same results.
+The features are written first and the score is made from what was written, so
+no feature is computed twice.  Each output is published only after it is
+complete, so a failed run leaves the earlier tables readable and a rerun starts
+over with the same results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from .plans import blood_gas, echo, gcs, labs, sofa, urine, ventilation, vitals
+from .plans import sofa
 from .sources.sinks import materialize_table
-from .sources.tables import Tables
 
 
-def first_day_outputs(t: Tables) -> dict[str, DataFrame]:
-    inp = sofa.Inputs(t.icustays, t.chartevents, t.labevents, t.outputevents, t.inputevents_cv,
-                      t.inputevents_mv, t.noteevents, t.blood_gas_first_day,
-                      t.ventilation_classification)
-    return {
-        "vitals_first_day": vitals.vitals_first_day(t.icustays, t.chartevents),
-        "labs_first_day": labs.labs_first_day(t.icustays, t.labevents),
-        "urine_output_first_day": urine.urine_output_first_day(t.icustays, t.outputevents),
-        "gcs_first_day": gcs.gcs_first_day(t.icustays, t.chartevents),
-        "blood_gas_first_day_arterial": blood_gas.blood_gas_first_day_arterial(
-            t.blood_gas_first_day, t.chartevents),
-        "ventilation_durations": ventilation.ventilation_durations(t.ventilation_classification),
-        "echo_data": echo.echo_data(t.noteevents),
-        "sofa_first_day": sofa.sofa_first_day(inp),
-    }
-
-
-def refresh_first_day_tables(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Replace all eight outputs; returns ``name, n_rows`` per output."""
-    rows = []
-    for name, df in first_day_outputs(Tables(spark, data_dir)).items():
-        written = materialize_table(df, f"{out_root}/{name}")
-        rows.append((name, written.count()))
-    return spark.createDataFrame(rows, "name string, n_rows long")
+def refresh_first_day_tables(inp: sofa.Inputs, out_root: str) -> dict[str, DataFrame]:
+    """Replaces the seven feature tables and ``sofa_first_day``; returns the new tables by name."""
+    written = {name: materialize_table(model(), f"{out_root}/{name}") for name, model in sofa.first_day_models(inp).items()}
+    written["sofa_first_day"] = materialize_table(sofa.sofa_first_day(inp, written=written), f"{out_root}/sofa_first_day")
+    return written

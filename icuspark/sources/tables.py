@@ -1,7 +1,8 @@
 """Reading raw tables against their declared schemas.
 
-A table is read lazily from ``<data_dir>/<name>.parquet``; Catalyst then
-prunes columns and pushes the plans' filters into the Parquet scan.  The
+A table is read lazily from ``<data_dir>/<name>.parquet``, or from the current
+version of ``<data_dir>/<name>`` where an ingest wrote it; Catalyst then prunes
+columns and pushes the plans' filters into the Parquet scan.  The
 declared schema is checked on the file footer only, so no data is read here.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import RAW_TABLES, schema_of
+from .sinks import read_if_present, read_table
 
 
 class SchemaMismatch(ValueError):
@@ -48,12 +50,20 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table, checked against its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
+def _open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    df = read_if_present(spark, table_path(data_dir, name))
+    if df is None:
+        df = read_table(spark, f"{data_dir.rstrip('/')}/{name}")
+    if df is None:
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
     df = df.toDF(*[c.lower() for c in df.columns])
     check_schema(df, name)
-    return conform(df, name)
+    return df
+
+
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table, checked against its declared schema."""
+    return conform(_open_table(spark, data_dir, name), name)
 
 
 class Tables:
@@ -88,7 +98,4 @@ class Tables:
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table as stored (NaN kept), checked against its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    df = df.toDF(*[c.lower() for c in df.columns])
-    check_schema(df, name)
-    return df.select(*[f.name for f in schema_of(name).fields])
+    return _open_table(spark, data_dir, name).select(*[f.name for f in schema_of(name).fields])
