@@ -5,7 +5,9 @@ import re
 
 import numpy as np
 
-from icuspark.llm import line_spread, ngram_join, repeats
+from pyspark.sql import functions as F
+
+from icuspark.llm import components, line_spread, ngram_join, repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,6 +55,20 @@ def test_components_equal_brute_force(spark):
         assert sorted(map(tuple, got)) == _expected_components(texts)
 
 
+def test_long_chains_take_few_passes_and_keep_size_estimates_small(spark, capsys, monkeypatch):
+    passes = []
+    stage = components.stage_table
+    monkeypatch.setattr(components, "stage_table", lambda df, root: passes.append(1) or stage(df, root))
+    name = lambda i: F.pmod(i * 7919, F.lit(3001))  # neighbours in the chain have far apart numbers
+    chain = spark.range(3000).select(name(F.col("id")).alias("a"), name(F.col("id") + 1).alias("b"))
+    found = components.connected_components(chain)
+    assert found.agg(F.count("*"), F.max("component")).first() == (3001, 0)
+    assert len(passes) < 20
+    capsys.readouterr()
+    found.explain(mode="cost")
+    assert not re.search(r"sizeInBytes=[\d.]+E", capsys.readouterr().out)
+
+
 def test_components_of_rows_without_id_and_of_no_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, None)],
                                  "doc_id long, text string")
