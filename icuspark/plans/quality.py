@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import drop_repeats
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 QUANTILE_ACCURACY = 10000  # rank error at most 1/10000 of the values
@@ -176,7 +177,7 @@ def value_quantiles(values: DataFrame, concept: str = "concept", value: str = "v
 
 def chartevents_dedup(chart: DataFrame) -> DataFrame:
     """One row per delivery id; NaN values already NULL from the reader."""
-    return chart.dropDuplicates(["row_id"])
+    return drop_repeats(chart)
 
 
 def lookup_join_items(chart_dedup: DataFrame, items: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ The rows include NULL keys and times, ties on time, and repeated keys.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from icuspark.operators import asof_latest, flag_in_intervals, previous_within, window_join
+from icuspark.operators import asof_latest, drop_repeats, flag_in_intervals, previous_within, running, sort_output, window_join
 
 H = dt.timedelta(hours=1)
 T0 = dt.datetime(2100, 1, 1)
@@ -73,3 +74,15 @@ def test_schemas_are_plain_types(spark):
     right = _df(spark, RIGHT, "k long, rt timestamp_ntz, v double")
     got = asof_latest(left, right, "k", "t", "rt", ["v"], 2)
     assert got.schema["v"].dataType == T.DoubleType()
+
+
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_rows_are_dealt_out_before_repeats_are_dropped(spark, capsys):
+    df = spark.range(10).select(F.col("id").alias("row_id"), F.lit("text").alias("value"))
+    above, below = _plan(drop_repeats(df), capsys).split("Exchange hashpartitioning(row_id")
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
