@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .operators import drop_repeats
 from .sources.schemas import KEYED_TABLES, RAW_TABLES, ROW_ID_TABLES
 from .sources.sinks import materialize_table
 from .sources.tables import conform, read_stored
@@ -19,7 +20,7 @@ def split_table(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     clean = conform(raw, name)
     empty = clean.limit(0).withColumn("reason", F.lit(None).cast("string"))
     if name in ROW_ID_TABLES:
-        return clean.dropDuplicates(["row_id"]), empty
+        return drop_repeats(clean), empty
     if name in KEYED_TABLES:
         key = KEYED_TABLES[name]
         n = F.count(F.lit(1)).over(Window.partitionBy(key))
