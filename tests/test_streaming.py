@@ -146,3 +146,5 @@ def test_sofa_first_day_stream(spark, odd_dir):
     expected = jobs.sofa_scores(spark, odd_dir)
     got = store.read_result(spark, f"{home}/out", expected.columns)
     assert_same_frames(got, expected)
+    # Batches are stored by column, not held in memory as whole rows.
+    assert set(SCORE_STREAMS) < set(spark.read.parquet(f"{home}/work/_batches/*").columns)
