@@ -29,9 +29,10 @@ KNOWN_AT = {
     "noteevents": ("storetime", "charttime", "chartdate"), "blood_gas_first_day": ("charttime",),
     "ventilation_classification": ("charttime",)}
 BY_STAY = ("chartevents", "outputevents", "inputevents_cv", "inputevents_mv", "blood_gas_first_day", "ventilation_classification")
-# Hours around ``intime`` that a first-day score can look at; notes reach back a week.
+# Hours around ``intime`` that a first-day score can look at; notes reach back a week and are dated by day.
 REACH = {"chartevents": ("charttime", -24, 24), "labevents": ("charttime", -6, 24), "outputevents": ("charttime", 0, 24),
-         "inputevents_cv": ("charttime", 0, 24), "inputevents_mv": ("starttime", 0, 24)}
+         "inputevents_cv": ("charttime", 0, 24), "inputevents_mv": ("starttime", 0, 24),
+         "noteevents": ("chartdate", -8 * 24, 24)}
 SCORES = ["sofa", *C.SOFA_ORGANS]
 
 
@@ -59,6 +60,22 @@ def _known_rows(inp: sofa.Inputs, name: str) -> DataFrame:
     return events.join(stays, same).select("_stay", "_hadm", next_midnight(known).alias("_known"), *events.columns)
 
 
+def _ventilation_in_reach(inp: sofa.Inputs) -> DataFrame:
+    """Ventilation rows up to the first ventilated or extubated one after a stay's last first-day gas.
+
+    The score looks up these gases in the episodes.  That row settles whether the
+    last gas lies inside one; what follows changes only episodes after it.
+    """
+    flags = inp.ventilation_classification
+    last = inp.blood_gas_first_day.groupBy(F.col("icustay_id").alias("_gas_stay")).agg(F.max("charttime").alias("_last_gas"))
+    with_gas = flags.join(last, F.col("icustay_id") == F.col("_gas_stay"))
+    in_class = (F.col("mechvent") == 1) | (F.col("extubated") == 1)
+    settled = (with_gas.where(in_class & (F.col("charttime") > F.col("_last_gas")))
+               .groupBy(F.col("icustay_id").alias("_settled_stay")).agg(F.min("charttime").alias("_settled")))
+    return (with_gas.join(settled, F.col("icustay_id") == F.col("_settled_stay"), "left")
+            .where(F.col("_settled").isNull() | (F.col("charttime") <= F.col("_settled"))).select(*flags.columns))
+
+
 def _refreshes(inp: sofa.Inputs, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
     """``_stay``, ``midnight`` and ``_case``, a number of its own, for every midnight at which a stay's score can change."""
     entry = inp.icustays.select(F.col("icustay_id").alias("_stay"), next_midnight(F.col("intime") + hours(24)).alias("_entry"))
@@ -80,7 +97,8 @@ def scores_at_refreshes(inp: sofa.Inputs, store: Callable[[DataFrame], DataFrame
     ``store`` writes a DataFrame and reads it back; the cases and the rows they see are used by many parts of the score.
     """
     chart = store(filter_items(inp.chartevents, sofa.score_chart_items()))
-    inp = replace(inp, chartevents=chart)
+    inp = replace(inp, chartevents=chart, noteevents=inp.noteevents.where(F.col("category") == C.ECHO_CATEGORY),
+                  ventilation_classification=store(_ventilation_in_reach(inp)))
     cases = store(_refreshes(inp, after, upto))
     seen = {}
     for name in KNOWN_AT:

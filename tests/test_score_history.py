@@ -11,6 +11,7 @@ from icuspark.plans import score_history, sofa
 from icuspark.sources.tables import Tables
 
 from .conftest import data_root
+from .small_tables import HOUR, KEYS, T0, inputs
 
 SCORES = ["icustay_id", *score_history.SCORES]
 
@@ -53,3 +54,15 @@ def test_history_in_two_runs(spark, data_dir):
         assert all(a.valid_to == b.valid_from and tuple(a)[6:] != tuple(b)[6:] for a, b in zip(own, own[1:]))
     assert any(len(own) > 1 for own in versions.values())
     assert jobs.sofa_score_history(spark, data_dir).count() == len(full)
+
+
+def test_rows_that_cannot_change_the_score_cause_no_refresh(spark):
+    """A made-up stay of 20 days, ventilated throughout and with a nursing note every day."""
+    days = [T0 + 24 * d * HOUR for d in range(20)]
+    inp = inputs(
+        spark, icustays=[{**KEYS, "intime": T0, "outtime": days[-1]}],
+        noteevents=[{**KEYS, "row_id": i, "chartdate": d.date(), "category": "Nursing", "text": "made up"} for i, d in enumerate(days)],
+        blood_gas_first_day=[{**KEYS, "charttime": T0 + 2 * HOUR, "specimen": "ART", "po2": 90.0}],
+        ventilation_classification=[{"icustay_id": 100, "charttime": d + h * HOUR, "mechvent": 1, "oxygentherapy": 0, "extubated": 0,
+                                     "selfextubated": 0} for d in days for h in (0, 6, 12, 18)])
+    assert score_history.scores_at_refreshes(inp, lambda df: df).count() == 1
