@@ -21,10 +21,11 @@ def top1_per_group(df: DataFrame, key: Sequence[str], order: Sequence[str],
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in list(order) + list(payload)])
 
 
-def sort_output(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sort_output(df: DataFrame, keys: Sequence[str], in_ranges: bool = False) -> DataFrame:
     """Rows in ascending order across all partitions: ranges of the first keys, each sorted.
 
     Written as a table, every file covers its own range, so the minima and maxima
-    in the file footers let a reader skip all others.
+    in the file footers let a reader skip all others.  With ``in_ranges``, the
+    partitions of ``df`` already follow each other and are only sorted.
     """
-    return df.orderBy(*keys)
+    return df.sortWithinPartitions(*keys) if in_ranges else df.orderBy(*keys)

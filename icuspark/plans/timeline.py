@@ -32,7 +32,8 @@ def patient_timeline(t: Tables) -> DataFrame:
     Repeated deliveries count once; chart rows marked as errors and rewritten
     infusion orders are left out.  Each table is labelled from the item
     dictionary, a table of fixed size.  A patient's rows are numbered day by day,
-    so one with a long history is spread over many tasks.
+    so one with a long history is spread over many tasks.  The partitions of the
+    result follow each other by patient and day.
     """
     none = F.lit(None)
     items = t.d_items.select(F.col("itemid").alias("_item"), "label")
@@ -53,5 +54,6 @@ def patient_timeline(t: Tables) -> DataFrame:
         rows = t.get(name).select(*keys, moments).where("m.at is not null")
         parts.append(_events(rows, name, F.col("m.at"), key, F.col("m.moment"), none, none))
     rows = reduce(DataFrame.unionByName, parts)
-    numbered = running(rows, "subject_id", "event_time", {"_before": ("sum", F.lit(1))}, ["event_time", "source", "event_id", "event"])
+    numbered = running(rows, "subject_id", "event_time", {"_before": ("sum", F.lit(1))}, ["event_time", "source", "event_id", "event"],
+                       in_ranges=True)
     return numbered.withColumn("seq", (F.col("_before") + 1).cast("long")).select(*COLUMNS)

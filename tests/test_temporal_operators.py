@@ -86,3 +86,12 @@ def test_rows_are_dealt_out_before_repeats_are_dropped(spark, capsys):
     df = spark.range(10).select(F.col("id").alias("row_id"), F.lit("text").alias("value"))
     above, below = _plan(drop_repeats(df), capsys).split("Exchange hashpartitioning(row_id")
     assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
+
+
+def test_running_totals_in_ranges_are_sorted_without_another_shuffle(spark, capsys):
+    times = spark.range(200).select((F.col("id") % 3).alias("k"), F.expr("timestamp_ntz'2130-01-01' + make_dt_interval(0, id)").alias("t"))
+    df = sort_output(running(times, "k", "t", {"n": ("sum", F.lit(1))}, ["t"], in_ranges=True), ["k", "n"], in_ranges=True)
+    plan = _plan(df, capsys)
+    assert plan.count("rangepartitioning") == 1 and "Join" not in plan
+    got = [(r.k, r.n) for r in df.collect()]
+    assert got == [(k, n) for k in range(3) for n in range(67 if k < 2 else 66)]
