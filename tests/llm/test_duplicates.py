@@ -2,12 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
 from pyspark.sql import functions as F
 
-from icuspark.llm import components, line_spread, ngram_join, repeats
+from icuspark.llm import components, fingerprints, line_spread, ngram_join, repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -129,3 +130,14 @@ def test_short_pages_lose_a_long_notice_and_edited_copies_stay(spark):
     got = {r["row"]["doc_id"]: r["text"] for r in cleaned}
     assert all(got[i] == f"page {i} says this" for i in range(9)) and got[10] == "page 0 says this"
     assert all(got[i] == text for i, text, _ in rows if i >= 20)
+
+
+def test_word_sets_of_many_texts_need_little_memory_at_a_time():
+    r = random.Random(5)
+    texts = [" ".join(str(r.randrange(10**5)) for _ in range(100)) for _ in range(5000)]  # made-up words
+    tracemalloc.start()
+    sets = fingerprints.shingle_sets(texts, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(s) for s in sets[:3]] == [96] * 3 and len(sets) == 5000
+    assert peak < 50_000_000
