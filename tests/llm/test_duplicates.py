@@ -141,3 +141,21 @@ def test_word_sets_of_many_texts_need_little_memory_at_a_time():
     tracemalloc.stop()
     assert [len(s) for s in sets[:3]] == [96] * 3 and len(sets) == 5000
     assert peak < 50_000_000
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark, monkeypatch):
+    groups = ngram_join.ngram_components(_frame(spark, _texts()))
+    groups.collect()
+    assert "SortMergeJoin" in _plan(groups) and "BroadcastHashJoin" not in _plan(groups)
+
+    plans = []
+    stage = components.stage_table
+    monkeypatch.setattr(components, "FEW_EDGES", 0)
+    monkeypatch.setattr(components, "stage_table", lambda df, root: plans.append(_plan(df)) or stage(df, root))
+    found = components.connected_components(spark.createDataFrame([(1, 2), (2, 3), (5, 4)], "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
