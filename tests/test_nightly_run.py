@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from icuspark import jobs, nightly
-from icuspark.plans import sofa
+from icuspark.plans import blood_gas, echo, gcs, labs, sofa, urine, ventilation, vitals
 from icuspark.session import output_dir
 from icuspark.sources.sinks import read_table
+from icuspark.sources.tables import Tables
 
 from .compare import assert_same_frames
 from .small_tables import table
@@ -60,3 +61,22 @@ def test_faults_of_a_score_table(spark):
         "icustay_id long, sofa int, " + ", ".join(f"{o} int" for o in nightly.C.SOFA_ORGANS))
     assert sorted(map(tuple, nightly.score_faults(stays, scores).collect())) == [
         (3, "out of range"), (4, "not the sum"), (5, "no score")]
+
+
+def test_later_steps_read_the_published_features(spark, home, monkeypatch):
+    """After the first-day tables are published, training and the extract compute only the standalone vital signs, once."""
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    expected = sofa.sofa_first_day(jobs.sofa_inputs(t), "original")
+    jobs.publish_first_day(t)
+    computed = []
+    for module, name in [(vitals, "vitals_first_day_original"), (labs, "labs_first_day"), (urine, "urine_output_first_day"),
+                         (gcs, "gcs_first_day"), (blood_gas, "blood_gas_first_day_arterial"),
+                         (ventilation, "ventilation_durations"), (echo, "echo_data")]:
+        def counted(*args, model=getattr(module, name), name=name):
+            computed.append(name)
+            return model(*args)
+        monkeypatch.setattr(module, name, counted)
+    features, extract = jobs.risk_features(t), jobs.publish_extract(t)
+    assert computed == ["vitals_first_day_original"]
+    assert_same_frames(jobs.original_scores(t), expected)
+    assert features.count() == extract.count() == t.icustays.count()
