@@ -5,6 +5,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import functions as F
 
@@ -143,6 +144,35 @@ def test_word_sets_of_many_texts_need_little_memory_at_a_time():
     assert peak < 50_000_000
 
 
+def _peak(work):
+    """The result of ``work`` and the most bytes it held at a time."""
+    tracemalloc.start()
+    result = work()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return result, peak
+
+
+def test_full_blocks_and_tiles_need_little_memory():
+    r = np.random.default_rng(5)
+    packed = lambda sets: pa.array([s.tobytes() for s in sets], pa.binary())
+    size = ngram_join.BLOCK_ENTRIES // 20
+    block = pa.table({"grams": packed(r.integers(0, 1 << 60, (20, size), np.uint64)),
+                      "keys": packed(np.arange(20 * 400).reshape(20, 400)),
+                      "owners": packed([(np.arange(size) % 400).astype(np.uint16)] * 20)})
+    counted, peak = _peak(lambda: ngram_join._count_own(block, 3))
+    assert sum(np.frombuffer(x, np.int32).sum() for x in counted["own"].to_pylist()) == 20 * size
+    assert peak < 60_000_000
+
+    # A made-up family of near copies that fills a tile.
+    base, n = r.integers(0, 1 << 60, 300, np.uint64), 2 * ngram_join.TILE
+    family = [np.unique(np.append(base[r.random(300) < 0.97], r.integers(0, 1 << 60, 10, np.uint64))) for _ in range(n)]
+    tile = pa.table({"key": np.arange(n), "grams": packed(family), "is_left": np.arange(n) < n // 2})
+    links, peak = _peak(lambda: ngram_join._forest(tile))
+    assert links["a"].to_pylist() == list(range(1, n)) and set(links["b"].to_pylist()) == {0}
+    assert peak < 60_000_000
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
