sofa_incremental_merge: read each table once per batch and store what the score reads often

Symptom: A later batch read the stored rows of all eight tables again for every table it rescored, and worked out its new rows twice.
Evidence: At sf0.1 the event log showed 402 scans and 4,906,129 rows read, most of them from the stored chart rows. With 1,500 MB for the driver the run was stopped at sf0.01.
Fix: The touched patients are listed once, new rows are written once and published only if there are any, and the chart rows in reach of the first day, the arterial gases and the ventilation episodes are stored before the score is made.
Effect: at 1 GB of input CPU 2298 -> 2084 s, shuffle 8.78 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 12.36 -> 7.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 503 MB; at 6 GB of input CPU 7274 -> 6054 s, shuffle 55.10 -> 37.11 GB, spill 0.00 -> 0.60 GB, read 80.83 -> 43.93 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 847 -> 1108 MB; with hot keys, at 1 GB of input CPU 2398 -> 1968 s, shuffle 8.85 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 12.40 -> 7.75 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 503 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import catalog as C
 from ..functions.scalar import score_bands
-from ..operators import flag_in_intervals, stratified_min
+from ..operators import flag_in_intervals, hours, stratified_min
 from . import blood_gas, echo, gcs, labs, urine, vasopressors, ventilation, vitals, weight
 
 KEYS = ["subject_id", "hadm_id", "icustay_id"]
@@ -24,6 +24,8 @@ COMPONENT_COLUMNS = ["icustay_id", "meanbp_min", "rate_norepinephrine", "rate_ep
                      "platelet_min", "pao2fio2_novent_min", "pao2fio2_vent_min", "urineoutput",
                      "mingcs"]
 SCORE_COLUMNS = KEYS + ["sofa", *C.SOFA_ORGANS]
+# Feature models that the score reads more than once, to flag the gases taken on a ventilator.
+READ_TWICE = ("blood_gas_first_day_arterial", "ventilation_durations")
 
 
 @dataclass
@@ -52,6 +54,22 @@ def score_chart_rows(chart: DataFrame) -> DataFrame:
     return chart.where(F.col("itemid").isin(score_chart_items())).drop("storetime", "valueuom", "warning")
 
 
+def first_day_chart_rows(stays: DataFrame, gas: DataFrame, chart: DataFrame) -> DataFrame:
+    """The score's chart rows that a first-day feature can look at.
+
+    These lie within a day of the stay's ``intime``, or between its first and last
+    blood gas and the hours before, in which their oxygen settings are looked up.
+    """
+    lookback = max(C.SPO2_LOOKBACK_HOURS, C.FIO2_LOOKBACK_HOURS)
+    day = stays.select("icustay_id", (F.col("intime") - hours(24)).alias("_from"), (F.col("intime") + hours(24)).alias("_to"))
+    gases = gas.select("icustay_id", (F.col("charttime") - hours(lookback)).alias("_from"), F.col("charttime").alias("_to"))
+    reach = day.unionByName(gases).groupBy(F.col("icustay_id").alias("_stay")).agg(
+        F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+    rows = score_chart_rows(chart)
+    near = (F.col("icustay_id") == F.col("_stay")) & F.col("charttime").between(F.col("_from"), F.col("_to"))
+    return rows.join(reach, near).select(*rows.columns)
+
+
 def pao2fio2_by_ventilation(arterial: DataFrame, episodes: DataFrame, by: Sequence[str] = ("icustay_id",)) -> DataFrame:
     """Lowest PaO2/FiO2 per stay (or stay and day), for samples off and on the ventilator."""
     points = arterial.select(*by, "charttime", "pao2fio2")

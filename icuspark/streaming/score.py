@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..plans import sofa
 from ..sources.schemas import schema_of
+from ..sources.sinks import stage_table
 from . import store
 
 # Event tables that feed the score; icustays is the static stay table.
@@ -20,12 +21,20 @@ SCORE_STREAMS = ("chartevents", "labevents", "outputevents", "inputevents_cv", "
                  "noteevents", "blood_gas_first_day", "ventilation_classification")
 
 
+def _scores(stays: DataFrame, tables: dict[str, DataFrame], stage: str) -> DataFrame:
+    """The score from event rows; what several of its parts read is stored under ``stage`` first."""
+    chart = sofa.first_day_chart_rows(stays, tables["blood_gas_first_day"], tables["chartevents"])
+    inp = sofa.Inputs(stays, **tables | {"chartevents": stage_table(chart, stage)})
+    models = sofa.feature_models(inp)
+    return sofa.sofa_first_day(inp, written={name: stage_table(models[name](), stage) for name in sofa.READ_TWICE})
+
+
 def score_table(spark: SparkSession, stays: DataFrame, out_root: str, work_root: str,
                 buckets: int = 64) -> store.MaintainedTable:
     """The score of every stay as a table maintained per patient."""
     return store.MaintainedTable(
         spark, {name: schema_of(name) for name in SCORE_STREAMS}, "subject_id",
-        lambda some_stays, tables: sofa.sofa_first_day(sofa.Inputs(some_stays, **tables)),
+        lambda some_stays, tables: _scores(some_stays, tables, f"{work_root}/_features"),
         out_root, work_root, stays, buckets)
 
 
@@ -59,11 +68,9 @@ def merge_unseen_rows(table: store.MaintainedTable, tables: dict[str, DataFrame]
     while True:
         batch_id = store.last_published(table.spark, table.out_root) + 1
         begun = any(store.published(table.spark, f"{table.work_root}/{name}", batch_id) for name in tables)
-        new = {name: table.unseen(name, table.with_unit(score_rows(name, rows))) for name, rows in tables.items()}
-        if batch_id > 0 and not begun and all(rows.isEmpty() for rows in new.values()):
+        rows = {name: table.with_unit(score_rows(name, rows)) for name, rows in tables.items()}
+        if not table.add_unseen(rows, batch_id, also_empty=begun or batch_id == 0):
             return merged
-        for name, rows in sorted(new.items()):
-            table.add_rows(name, rows, batch_id)
         table.refresh(batch_id)
         merged += 1
         if not begun:

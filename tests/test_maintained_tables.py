@@ -65,3 +65,37 @@ def test_interrupted_batch_is_finished_when_played_again(spark, tmp_path, fails_
         add(table, name, event, batch_id)
     found = {r["icustay_id"]: r["urineoutput"] for r in table.read(["icustay_id", "urineoutput"]).collect()}
     assert found == {1: 200.0, 2: None, 3: None}
+
+
+def test_a_later_batch_looks_up_its_patients_once(spark, tmp_path):
+    """Each table is read for its own rows; the touched patients come from one stored list, not from all tables again."""
+    names, reads = ["outputevents", "inputevents_cv", "inputevents_mv"], []
+
+    def compute(_, tables):
+        reads.append([df._jdf.queryExecution().optimizedPlan().collectLeaves().size() for df in tables.values()])
+        return tables["outputevents"].select("subject_id")
+
+    table = store.MaintainedTable(spark, {n: schema_of(n) for n in names}, "subject_id", compute, f"{tmp_path}/out", f"{tmp_path}/work", buckets=2)
+    for batch_id in (0, 1):
+        for name in names:
+            table.add_rows(name, table.with_unit(rows(spark, name, {"row_id": batch_id, "subject_id": batch_id})), batch_id)
+        table.refresh(batch_id)
+    assert reads == [[1, 1, 1], [2, 2, 2]]
+    assert sorted(r[0] for r in table.read(["subject_id"]).collect()) == [0, 1]
+
+
+def test_only_rows_beyond_the_stored_ones_make_a_batch(spark, tmp_path):
+    """Equal rows count one by one, also those without a patient; without new rows nothing is stored."""
+    name = "outputevents"
+    table = store.MaintainedTable(spark, {name: schema_of(name)}, "subject_id", lambda _, tables: tables[name],
+                                  f"{tmp_path}/out", f"{tmp_path}/work", buckets=2)
+
+    def add_unseen(batch_id, *subjects):
+        df = table.with_unit(rows(spark, name, *[{"row_id": 1, "subject_id": s} for s in subjects]))
+        return table.add_unseen({name: df}, batch_id, also_empty=batch_id == 0)
+
+    assert add_unseen(0, None, 7, 7)
+    assert not add_unseen(1, None, 7, 7) and not store.published(spark, f"{tmp_path}/work/{name}", 1)
+    assert add_unseen(1, None, None, 7, 7, 7)
+    stored = spark.read.parquet(f"{tmp_path}/work/{name}")
+    assert sorted((r["batch_id"], r["subject_id"] or 0) for r in stored.collect()) == [(0, 0), (0, 7), (0, 7), (1, 0), (1, 7)]
